@@ -1,0 +1,36 @@
+"""Lookups of a dimension onto a fact table that tolerate hot keys.
+
+A single key (for example a suspense account) may hold a large share of the fact
+rows. A plain shuffle join sends all of them to one task. Here keys with at least
+`hot_rows` fact rows are found with a partially aggregated count, and their rows
+are joined against a broadcast of just those dimension rows; all other rows take
+the ordinary shuffle join. The hot key set holds at most rows / hot_rows keys, so
+its broadcast is bounded by construction, whatever the data size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(fact: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys with at least hot_rows rows in fact (at most count(fact) / hot_rows keys)."""
+    return (
+        fact.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= hot_rows)
+        .select(key)
+    )
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """fact LEFT JOIN dim ON key, where dim has at most one row per key.
+
+    Every fact row is kept exactly once; null keys find no match.
+    """
+    hot = F.broadcast(hot_keys(fact, key, hot_rows))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, "left")
+    cold_part = fact.join(hot, key, "left_anti").join(dim, key, "left")
+    return hot_part.unionByName(cold_part)
