@@ -147,9 +147,18 @@ def lifetime_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_lifetime_paid(contracts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add total_paid (all receipts, 0 without any) and cumulative_paid (plus deposit)."""
-    totals = lifetime_totals(payments)
+def with_lifetime_paid(
+    contracts: DataFrame, payments: DataFrame, totals_ready: bool = False
+) -> DataFrame:
+    """Add total_paid (all receipts, 0 without any) and cumulative_paid (plus deposit).
+
+    With totals_ready, payments already holds one total_paid per contract id.
+    """
+    totals = (
+        payments.withColumnRenamed("total_paid", "lifetime_paid")
+        if totals_ready
+        else lifetime_totals(payments)
+    )
     zero = F.lit(0).cast(MONEY)
     return (
         contracts.join(totals, "contract_id", "left")

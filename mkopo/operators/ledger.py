@@ -55,20 +55,31 @@ def financed(prepared: DataFrame, settings: Settings) -> DataFrame:
     return prepared.filter(F.col("contract_type") == F.lit(settings.financed_type))
 
 
-def build_ledger(prepared: DataFrame, payments: DataFrame, settings: Settings) -> DataFrame:
+def build_ledger(
+    prepared: DataFrame,
+    payments: DataFrame | None,
+    settings: Settings,
+    receipts: DataFrame | None = None,
+) -> DataFrame:
     """One row per scheduled month of each financed contract, with what was paid.
 
     total_paid_raw is the month's exact receipts and total_paid the same in cents,
     both 0 without receipts or when the contract has no company. received_raw keeps
     the month's receipts regardless of company, for first payment default. Payments
     in months outside the schedule are not in the ledger. Money stays DECIMAL.
+    receipts, when given, replaces the receipts summed from payments (for example
+    sums kept current by a stream).
     """
     schedule = with_instalment(schedule_months(financed(prepared, settings), carry=LEDGER_CARRY))
     zero = F.lit(0).cast(MONEY)
     received = F.coalesce(F.col("received_raw"), zero)
     paid_raw = F.when(F.col("company").isNotNull(), received).otherwise(zero)
     return (
-        schedule.join(monthly_receipts(payments), ["contract_id", "month"], "left")
+        schedule.join(
+            monthly_receipts(payments) if receipts is None else receipts,
+            ["contract_id", "month"],
+            "left",
+        )
         .withColumn("received_raw", received)
         .withColumn("total_paid_raw", paid_raw)
         .withColumn("total_paid", round_cents(paid_raw))

@@ -103,3 +103,89 @@ def late_payment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     base = portfolio(spark, data_dir)
     after = base.with_payments(combined_payments(spark, data_dir))
     return impact(base.collection_rate(), after.collection_rate())
+
+
+# ---- whole runs ---------------------------------------------------------------
+
+
+def _run(spark: SparkSession, data_dir: str, job: str, tables, payments_paths=None) -> DataFrame:
+    from mkopo.plans.folders import job_folder
+    from mkopo.plans.reports import run_reports
+
+    payments = payments_paths or table_path(data_dir, "payments")
+    out = job_folder(spark, job, data_dir)
+    return run_reports(spark, table_path(data_dir, "contracts"), payments, out, tables)
+
+
+def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eleven portfolio report tables; return (report, row_count)."""
+    from mkopo.plans.reports import PORTFOLIO_TABLES
+
+    return _run(spark, data_dir, "portfolio_report", PORTFOLIO_TABLES)
+
+
+def collections_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write collection, repayment, PAR and write-off tables; return the manifest."""
+    from mkopo.plans.reports import COLLECTIONS_TABLES
+
+    return _run(spark, data_dir, "collections_report", COLLECTIONS_TABLES)
+
+
+def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write vintage, product and first payment default tables; return the manifest."""
+    from mkopo.plans.reports import COHORT_TABLES
+
+    return _run(spark, data_dir, "cohort_report", COHORT_TABLES)
+
+
+def cashflow_valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write cash flow, projection and valuation tables; return the manifest."""
+    from mkopo.plans.reports import CASHFLOW_TABLES
+
+    return _run(spark, data_dir, "cashflow_valuation_report", CASHFLOW_TABLES)
+
+
+def late_payment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate all eleven tables over payments plus the late delivery.
+
+    Returns the restated Collection_Rate_Trend as committed.
+    """
+    from mkopo.plans.folders import job_folder
+    from mkopo.plans.reports import PORTFOLIO_TABLES, read_report, run_reports
+
+    payments = [table_path(data_dir, "payments"), table_path(data_dir, "late_payments")]
+    out = job_folder(spark, "late_payment_refresh", data_dir)
+    run_reports(spark, table_path(data_dir, "contracts"), payments, out, PORTFOLIO_TABLES)
+    return read_report(spark, out, "Collection_Rate_Trend")
+
+
+def report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every portfolio table as Parquet and headed CSV and compare the read-back."""
+    from mkopo.plans.folders import job_folder
+    from mkopo.plans.reports import roundtrip_reports
+
+    out = job_folder(spark, "report_roundtrip", data_dir)
+    book = portfolio(spark, data_dir).materialize(f"{out}/_work")
+    return roundtrip_reports(spark, book, out)
+
+
+def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required and optional input columns and whether each is present."""
+    from mkopo.plans.reports import input_schema_check as check
+
+    return check(
+        spark.read.parquet(table_path(data_dir, "contracts")),
+        spark.read.parquet(table_path(data_dir, "payments")),
+    )
+
+
+def monthly_actuals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored monthly actuals over payments, with the late delivery merged in once."""
+    from mkopo.plans.actuals_store import ActualsStore
+    from mkopo.plans.folders import job_folder
+
+    book = portfolio(spark, data_dir)
+    store = ActualsStore(spark, job_folder(spark, "monthly_actuals_upsert", data_dir), book.contracts)
+    store.merge(book.payments_raw, "payments")
+    store.merge(read_payments(spark, table_path(data_dir, "late_payments")), "late_payments")
+    return store.read()

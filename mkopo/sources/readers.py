@@ -72,18 +72,16 @@ def read_export(
             F.col("_metadata.file_path"), F.lit(0), F.col("_metadata.row_index")
         )
     elif fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("mode", "FAILFAST")
-            .option("multiLine", False)
-            .option("escape", '"')
-            .csv(paths)
-        )
-        order = _order_struct(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start"),
-            F.monotonically_increasing_id(),
-        )
+        from mkopo.sources.csv_io import read_csv_text
+
+        def order_of(_raw: DataFrame) -> Column:
+            return _order_struct(
+                F.col("_metadata.file_path"),
+                F.col("_metadata.file_block_start"),
+                F.monotonically_increasing_id(),
+            ).alias(SOURCE_ORDER)
+
+        return conform(read_csv_text(spark, paths, with_order=order_of), schema)
     else:
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
     return conform(raw.select("*", order.alias(SOURCE_ORDER)), schema)
