@@ -8,10 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A valid exported date: ISO calendar date with a four-digit year and two-digit
-# month and day, possibly surrounded by white space.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around exported date text: the characters of the regular
+# expression class \s (space, tab, line feed, vertical tab, form feed, return).
+_EDGE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c) -> Column:
@@ -21,11 +20,27 @@ def _col(c) -> Column:
 def parse_iso_date(c) -> Column:
     """DATE from exported text, or null for anything but a valid ISO date.
 
-    Blank, 'n/a', 'NULL', day-first or month-first forms and impossible dates such
-    as 2024-02-30 all give null; nothing raises, whatever the session's ANSI mode.
+    A valid text is yyyy-MM-dd after removing surrounding white space: a four-digit
+    year and a two-digit month and day. Blank, 'n/a', 'NULL', day-first or
+    month-first forms and impossible dates such as 2024-02-30 all give null, and
+    nothing raises, whatever the session's ANSI mode.
+
+    The shape test (ten characters, a digit first, dashes at positions 5 and 8)
+    rejects the shorter and signed forms the cast accepts ('2024-1-5', '2024',
+    '+024-01-05') and year 0000, which precedes the calendar's first year; the
+    cast then checks the digits and the calendar. It is cheap
+    enough to evaluate twice, which happens when Catalyst copies it into a pushed
+    down filter.
     """
-    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    text = F.btrim(_col(c), F.lit(_EDGE_SPACE))
+    shaped = (
+        (F.length(text) == 10)
+        & (F.substring(text, 5, 1) == F.lit("-"))
+        & (F.substring(text, 8, 1) == F.lit("-"))
+        & F.substring(text, 1, 1).between(F.lit("0"), F.lit("9"))
+        & (F.substring(text, 1, 4) != F.lit("0000"))
+    )
+    return F.when(shaped, text.try_cast("date"))
 
 
 def month_start(c) -> Column:

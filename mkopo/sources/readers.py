@@ -58,8 +58,10 @@ def read_export(
     path: str | Sequence[str],
     schema: T.StructType,
     fmt: str = "parquet",
+    keep_order: bool = True,
 ) -> DataFrame:
-    """Read an export with its stored-order column; a missing or unreadable input fails.
+    """Read an export, with its stored-order column when keep_order; a missing or
+    unreadable input fails.
 
     Parquet rows are ordered by file and row index. Headed CSV is read as text,
     bound by header name and cast; its rows are ordered by file, split offset and
@@ -68,6 +70,8 @@ def read_export(
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "parquet":
         raw = spark.read.parquet(*paths)
+        if not keep_order:
+            return conform(raw, schema)
         order = _order_struct(
             F.col("_metadata.file_path"), F.lit(0), F.col("_metadata.row_index")
         )
@@ -81,7 +85,8 @@ def read_export(
                 F.monotonically_increasing_id(),
             ).alias(SOURCE_ORDER)
 
-        return conform(read_csv_text(spark, paths, with_order=order_of), schema)
+        text = read_csv_text(spark, paths, with_order=order_of if keep_order else None)
+        return conform(text, schema)
     else:
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
     return conform(raw.select("*", order.alias(SOURCE_ORDER)), schema)
@@ -92,7 +97,8 @@ def read_contracts(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame
 
 
 def read_payments(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame:
-    return read_export(spark, path, PAYMENTS_SCHEMA, fmt)
+    """Payments need no stored order: every row counts, in any order."""
+    return read_export(spark, path, PAYMENTS_SCHEMA, fmt, keep_order=False)
 
 
 def drop_source_order(df: DataFrame) -> DataFrame:
