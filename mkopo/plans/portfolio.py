@@ -292,9 +292,16 @@ class Portfolio:
 
 
 class _MaterializedPortfolio(Portfolio):
-    """A Portfolio whose prepared contracts and payments come from written tables."""
+    """A Portfolio whose prepared inputs (and optionally ledger) come from written tables."""
 
-    def __init__(self, origin: Portfolio, contracts: DataFrame, payments: DataFrame):
+    def __init__(
+        self,
+        origin: Portfolio,
+        contracts: DataFrame,
+        payments: DataFrame,
+        ledger: DataFrame | None = None,
+        streaks: DataFrame | None = None,
+    ):
         super().__init__(
             origin.contracts_raw,
             origin.payments_raw,
@@ -303,3 +310,7 @@ class _MaterializedPortfolio(Portfolio):
         )
         self.__dict__["contracts"] = contracts
         self.__dict__["payments"] = payments
+        if ledger is not None:
+            self.__dict__["ledger"] = ledger
+        if streaks is not None:
+            self.__dict__["streaks"] = streaks

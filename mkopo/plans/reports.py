@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -94,14 +95,25 @@ def run_id_for(contracts_path, payments_path, settings: Settings, tables: Sequen
 def _prepared_portfolio(
     spark: SparkSession, raw: Portfolio, store: TableStore, run_id: str
 ) -> Portfolio:
-    """The run's portfolio over cleaned inputs written once to the work tables."""
+    """The run's portfolio over work tables written once per run id.
+
+    Cleaned contracts and payments are written first, then the ledger with its
+    streak columns, which seven of the report tables read; each report then
+    starts from these tables instead of recomputing them.
+    """
+    from mkopo.operators.delinquency import with_streaks
+    from mkopo.operators.ledger import build_ledger
     from mkopo.plans.portfolio import _MaterializedPortfolio
 
-    work = {"_work_contracts": raw.contracts, "_work_payments": raw.payments}
-    for name, df in work.items():
+    for name, df in {"_work_contracts": raw.contracts, "_work_payments": raw.payments}.items():
         if store.tag(name) != run_id:
             store.write(name, df, tag=run_id)
-    return _MaterializedPortfolio(raw, store.read("_work_contracts"), store.read("_work_payments"))
+    contracts, payments = store.read("_work_contracts"), store.read("_work_payments")
+    if store.tag("_work_ledger") != run_id:
+        ledger = with_streaks(build_ledger(contracts, payments, raw.settings))
+        store.write("_work_ledger", ledger, tag=run_id)
+    ledger = store.read("_work_ledger")
+    return _MaterializedPortfolio(raw, contracts, payments, ledger=ledger, streaks=ledger)
 
 
 def run_reports(
@@ -113,6 +125,7 @@ def run_reports(
     settings: Settings | None = None,
     input_format: str = "parquet",
     run_id: str | None = None,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Write the named report tables under output_dir; return (report, row_count).
 
@@ -135,15 +148,16 @@ def run_reports(
     run_id = run_id or run_id_for(contracts_path, payments_path, settings, tables)
     store = TableStore(spark, output_dir)
     book = _prepared_portfolio(spark, raw, store, run_id)
-    manifest = []
-    for name in tables:
+    def write(name: str) -> tuple[str, int]:
         build, keys = REPORTS[name]
         latest = store.latest(name)
         if latest is not None and latest["tag"] == run_id:
-            manifest.append((name, latest["rows"]))
-            continue
-        rows = store.write(name, build(book).orderBy(*keys), tag=run_id)
-        manifest.append((name, rows))
+            return name, latest["rows"]
+        return name, store.write(name, build(book).orderBy(*keys), tag=run_id)
+
+    # Independent tables are written concurrently; each is a chain of small stages.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(tables)))) as pool:
+        manifest = list(pool.map(write, tables))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
