@@ -264,3 +264,28 @@ def portfolio_kpi_summary(
         .join(write_offs.select("company", "month", "write_off_rate"), ["company", "month"], "left")
         .select("company", "month", "collection_rate", "repayment_rate", "par30_plus_pct", "write_off_rate")
     )
+
+
+def arrears_aging_summary(status: DataFrame) -> DataFrame:
+    """Contracts and unpaid streak amounts per company and current bucket.
+
+    Built from each contract's latest status, the collections work list: how many
+    contracts sit in each bucket, what their current streaks leave unpaid, and the
+    bucket's share of the company's contracts.
+    """
+    counts = (
+        status.filter(F.col("company").isNotNull())
+        .groupBy("company", "PAR_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("contracts"),
+            F.sum("missed_amount").alias("missed_amount"),
+        )
+    )
+    company = Window.partitionBy("company")
+    return counts.select(
+        "company",
+        "PAR_bucket",
+        F.col("contracts").cast("long"),
+        F.col("missed_amount").cast("double"),
+        rate(F.col("contracts"), F.sum("contracts").over(company)).alias("contract_share"),
+    )

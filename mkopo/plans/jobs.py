@@ -64,6 +64,7 @@ write_off_by_vintage = _report("write_off_by_vintage")
 par_roll_rates = _report("par_roll_rates")
 contract_arrears_status = _report("contract_arrears_status")
 par_outstanding_balance = _report("par_outstanding_balance")
+arrears_aging_summary = _report("arrears_aging_summary")
 portfolio_kpi_summary = _report("portfolio_kpi_summary")
 vintage_analysis = _report("vintage_analysis")
 vintage_cumulative_curve = _report("vintage_cumulative_curve")
@@ -96,6 +97,11 @@ def collection_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio(spark, data_dir).collection_rate(by=("company", "source_of_light"))
 
 
+def collection_rate_by_product_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection and repayment rates per company and product family over the full ledger."""
+    return portfolio(spark, data_dir).collection_rate(by=("company", "product_family"))
+
+
 def late_payment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid amounts and collection rates before and after the late delivery."""
     from mkopo.operators.collections import late_payment_impact as impact

@@ -216,6 +216,9 @@ class Portfolio:
     def contract_arrears_status(self) -> DataFrame:
         return delinquency.contract_arrears_status(self.streaks, self.par_cutoff())
 
+    def arrears_aging_summary(self) -> DataFrame:
+        return delinquency.arrears_aging_summary(self.contract_arrears_status())
+
     def par_outstanding_balance(self) -> DataFrame:
         return delinquency.par_outstanding_balance(self.streaks, self.par_cutoff())
 

@@ -152,3 +152,23 @@ def test_streaks_match_brute_force(spark, contracts):
     for r in with_streaks(df).orderBy("contract_id", "month").collect():
         got.setdefault(r["contract_id"], []).append(r["consec_missed"])
     assert got == {cid: brute_force_streaks(m) for cid, m in enumerate(contracts)}
+
+
+def test_arrears_summary_ties_to_status(book):
+    status = book.contract_arrears_status().filter("company IS NOT NULL")
+    summary = book.arrears_aging_summary()
+    assert summary.agg(F.sum("contracts")).first()[0] == status.count()
+    shares = summary.groupBy("company").agg(F.sum("contract_share").alias("s")).collect()
+    assert all(abs(r["s"] - 100) < 0.05 * 5 for r in shares)
+
+
+def test_product_family_rates_tie_to_company_rates(book):
+    by_family = book.collection_rate(by=("company", "product_family"))
+    families = by_family.groupBy("company", "month").agg(F.sum("expected_payment").alias("e"))
+    no_null = book.ledger.filter("product_family IS NULL").count() == 0
+    company = {(r["company"], r["month"]): r["expected_payment"] for r in book.collection_rate().collect()}
+    for r in families.collect():
+        if no_null:
+            assert r["e"] == pytest.approx(company[(r["company"], r["month"])], abs=1e-6)
+        else:
+            assert r["e"] <= company[(r["company"], r["month"])] + 1e-6

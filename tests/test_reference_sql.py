@@ -9,10 +9,6 @@ import pytest
 from mkopo.operators.sql import reference_names, reference_sql
 from mkopo.plans import jobs
 
-# Reports whose job name differs from the reference query name.
-JOB_OF = {"ledger": "ledger"}
-
-
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
@@ -49,7 +45,7 @@ def duck_by_folder(data_root):
 @pytest.mark.parametrize("name", reference_names())
 def test_matches_reference(spark, duck_by_folder, name):
     for folder, con in duck_by_folder.items():
-        report = getattr(jobs, JOB_OF.get(name, name))(spark, folder)
+        report = getattr(jobs, name)(spark, folder)
         result = con.execute(reference_sql(name))
         assert [c[0] for c in result.description] == report.columns
         assert _rows(report.collect()) == _rows(result.fetchall()), f"{name} differs on {folder}"
