@@ -1,4 +1,4 @@
-"""A seven-contract portfolio with hand-checked report values.
+"""A made-up seven-contract portfolio with hand-checked report values.
 
 Contract 2 is exported twice (the second line conflicts), contract 6 has a bad
 registration date, contract 5 is a cash sale and contract 99 pays without a
