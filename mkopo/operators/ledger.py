@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mkopo.functions import as_double, round_cents
@@ -28,13 +28,12 @@ def monthly_receipts(payments: DataFrame) -> DataFrame:
     """Exact sum of receipts per contract id and calendar month, undated rows left out.
 
     Aggregated before any join, so repeated receipts and heavily used ids collapse
-    map-side; the result is partitioned by contract id for the ledger join.
+    map-side.
     """
     return (
         payments.filter(F.col("month").isNotNull())
         .groupBy("contract_id", "month")
         .agg(F.sum(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("received_raw"))
-        .repartition("contract_id")
     )
 
 
@@ -69,20 +68,31 @@ def build_ledger(
     in months outside the schedule are not in the ledger. Money stays DECIMAL.
     receipts, when given, replaces the receipts summed from payments (for example
     sums kept current by a stream).
+
+    Schedule rows and monthly receipt rows are stacked and partitioned once by
+    contract; a window over each contract's rows of the same month hands the
+    month's receipts to its schedule row. Partitions stay small (a contract has at
+    most one receipt row per month), and the streak window that follows reuses the
+    same partitioning and sort, so the wide ledger rows are never shuffled again.
     """
     schedule = with_instalment(schedule_months(financed(prepared, settings), carry=LEDGER_CARRY))
+    sums = monthly_receipts(payments) if receipts is None else receipts
+    stacked = schedule.withColumn("_scheduled", F.lit(True)).unionByName(
+        sums.select("contract_id", "month", "received_raw").withColumn("_scheduled", F.lit(False)),
+        allowMissingColumns=True,
+    )
+    same_month = Window.partitionBy("contract_id").orderBy("month").rangeBetween(
+        Window.currentRow, Window.currentRow
+    )
     zero = F.lit(0).cast(MONEY)
-    received = F.coalesce(F.col("received_raw"), zero)
-    paid_raw = F.when(F.col("company").isNotNull(), received).otherwise(zero)
+    received = F.coalesce(F.sum("received_raw").over(same_month), zero)
+    paid_raw = F.when(F.col("company").isNotNull(), F.col("received_raw")).otherwise(zero)
     return (
-        schedule.join(
-            monthly_receipts(payments) if receipts is None else receipts,
-            ["contract_id", "month"],
-            "left",
-        )
-        .withColumn("received_raw", received)
+        stacked.withColumn("received_raw", received)
+        .filter(F.col("_scheduled"))
+        .drop("_scheduled")
         .withColumn("total_paid_raw", paid_raw)
-        .withColumn("total_paid", round_cents(paid_raw))
+        .withColumn("total_paid", round_cents(F.col("total_paid_raw")))
     )
 
 
