@@ -69,16 +69,20 @@ def build_ledger(
     receipts, when given, replaces the receipts summed from payments (for example
     sums kept current by a stream).
 
-    Schedule rows and monthly receipt rows are stacked and partitioned once by
-    contract; a window over each contract's rows of the same month hands the
-    month's receipts to its schedule row. Partitions stay small (a contract has at
-    most one receipt row per month), and the streak window that follows reuses the
-    same partitioning and sort, so the wide ledger rows are never shuffled again.
+    Schedule rows, still partitioned by contract from deduplication, are stacked
+    with monthly receipt rows repartitioned by contract, so the union keeps that
+    partitioning and the wide schedule rows are not shuffled at all; a window over
+    each contract's rows of the same month hands the month's receipts to its
+    schedule row. Partitions stay small (a contract has at most one receipt row
+    per month), and the streak window that follows reuses the same partitioning
+    and sort.
     """
     schedule = with_instalment(schedule_months(financed(prepared, settings), carry=LEDGER_CARRY))
     sums = monthly_receipts(payments) if receipts is None else receipts
     stacked = schedule.withColumn("_scheduled", F.lit(True)).unionByName(
-        sums.select("contract_id", "month", "received_raw").withColumn("_scheduled", F.lit(False)),
+        sums.select("contract_id", "month", "received_raw")
+        .withColumn("_scheduled", F.lit(False))
+        .repartition("contract_id"),
         allowMissingColumns=True,
     )
     same_month = Window.partitionBy("contract_id").orderBy("month").rangeBetween(
