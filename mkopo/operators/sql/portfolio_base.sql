@@ -30,6 +30,9 @@ cal_c AS (
         (date_trunc('month', reg) + INTERVAL (CASE WHEN day(reg) <= 5 THEN 1 ELSE 2 END) MONTH)::DATE AS fpd_m
     FROM c
 ),
+payment_rows AS (
+    SELECT contract_id, pay_month, total_paid FROM payments
+),
 p AS (
     SELECT
         contract_id,
@@ -39,7 +42,7 @@ p AS (
              THEN try_cast(regexp_replace(pay_month, '^\s+|\s+$', '', 'g') AS DATE) END AS pm,
         total_paid,
         coalesce(total_paid, 0) AS amt
-    FROM payments
+    FROM payment_rows
 ),
 pm AS (
     SELECT *, date_trunc('month', pm)::DATE AS m FROM p

@@ -6,8 +6,9 @@ import os
 import duckdb
 import pytest
 
-from mkopo.operators.sql import reference_names, reference_sql
+from mkopo.operators.sql import all_reference_names, reference_sql
 from mkopo.plans import jobs
+from mkopo.streaming import jobs as stream_jobs
 
 def _norm(v):
     if isinstance(v, float):
@@ -42,10 +43,14 @@ def duck_by_folder(data_root):
         con.close()
 
 
-@pytest.mark.parametrize("name", reference_names())
+def _job(name):
+    return getattr(jobs, name, None) or getattr(stream_jobs, name, None)
+
+
+@pytest.mark.parametrize("name", [n for n in all_reference_names() if _job(n) is not None])
 def test_matches_reference(spark, duck_by_folder, name):
     for folder, con in duck_by_folder.items():
-        report = getattr(jobs, name)(spark, folder)
+        report = _job(name)(spark, folder)
         result = con.execute(reference_sql(name))
         assert [c[0] for c in result.description] == report.columns
         assert _rows(report.collect()) == _rows(result.fetchall()), f"{name} differs on {folder}"
