@@ -135,3 +135,12 @@ def test_input_schema_check(spark, folder):
     assert rows[("contracts", "contractid")]["required"] and rows[("contracts", "contractid")]["present"]
     assert not rows[("contracts", "country")]["required"]
     assert all(r["present"] for r in rows.values())
+
+
+def test_report_roundtrip_identical(spark, folder, scratch_dir):
+    from mkopo.plans.reports import roundtrip_reports
+
+    book = jobs.portfolio(spark, folder).materialize(f"{scratch_dir}/work")
+    rows = roundtrip_reports(spark, book, f"{scratch_dir}/out", ("Contracts_Cleaned", "PAR_Trend")).collect()
+    assert len(rows) == 4
+    assert all(r["identical"] and r["rows_written"] == r["rows_read"] for r in rows)
