@@ -127,14 +127,12 @@ class Portfolio:
         The returned Portfolio starts from the written tables, so every report
         shares one cleaning pass.
         """
-        spark = self.contracts_raw.sparkSession
-        self.contracts.write.mode("overwrite").parquet(f"{folder}/contracts")
-        self.payments.write.mode("overwrite").parquet(f"{folder}/payments")
-        return _MaterializedPortfolio(
-            self,
-            spark.read.parquet(f"{folder}/contracts"),
-            spark.read.parquet(f"{folder}/payments"),
-        )
+        from mkopo.sources.store import TableStore
+
+        store = TableStore(self.contracts_raw.sparkSession, folder)
+        store.write("contracts", self.contracts)
+        store.write("payments", self.payments)
+        return _MaterializedPortfolio(self, store.read("contracts"), store.read("payments"))
 
     # ---- cleaning -------------------------------------------------------------
 

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from mkopo.plans.portfolio import Portfolio
 from mkopo.schema import PRODUCT_COLUMNS, MissingColumnsError
 from mkopo.settings import Settings
-from mkopo.sources.csv_io import read_csv_typed, write_csv
 from mkopo.sources.readers import read_contracts, read_payments
 from mkopo.sources.store import TableStore
 
@@ -192,8 +191,9 @@ def roundtrip_reports(
 ) -> DataFrame:
     """Write each report as Parquet and headed CSV, read both back and compare.
 
-    Each format replaces earlier output at output_dir/<format>/<report>. CSV is
-    read back with the report's schema, by header name.
+    Each format replaces earlier output of the table at output_dir/<format>
+    (through a TableStore commit). CSV is read back with the report's schema, by
+    header name.
     """
     results = []
     for name in tables:
@@ -202,13 +202,9 @@ def roundtrip_reports(
         try:
             written = report.count()
             for fmt in ("parquet", "csv"):
-                path = f"{output_dir.rstrip('/')}/{fmt}/{name}"
-                if fmt == "parquet":
-                    report.write.mode("overwrite").parquet(path)
-                    back = spark.read.parquet(path)
-                else:
-                    write_csv(report, path)
-                    back = read_csv_typed(spark, path, report.schema)
+                store = TableStore(spark, f"{output_dir.rstrip('/')}/{fmt}")
+                store.write(name, report, fmt=fmt)
+                back = store.read(name)
                 results.append((name, fmt, written, back.count(), _same_rows(report, back)))
         finally:
             report.unpersist()

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 _EMPTY_MARK = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     (
         df.write.mode(mode)
         .option("header", True)

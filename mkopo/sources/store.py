@@ -5,7 +5,8 @@ one-row commit record appended to the table's commit log. A reader resolves the
 latest commit, so it sees either the previous table or the new one, never a
 partial or mixed write, and a run stopped part-way leaves every earlier table
 intact. A commit may carry a tag (for example a digest of the inputs and
-settings) that lets a restarted run skip tables it already wrote.
+settings) that lets a restarted run skip tables it already wrote. Nothing is
+ever deleted: earlier versions stay in place, unreferenced.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mkopo.sources.csv_io import read_csv_typed, write_csv
+
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -63,11 +66,10 @@ class TableStore:
         """Write df as the new version of table name and commit it; returns its row count."""
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         vdir = f"{self._table_dir(name)}/{version}"
-        writer = df.write.mode("errorifexists")
         if fmt == "csv":
-            writer.option("header", True).csv(vdir)
+            write_csv(df, vdir)
         elif fmt == "parquet":
-            writer.parquet(vdir)
+            df.write.mode("errorifexists").parquet(vdir)
         else:
             raise ValueError(f"unknown format {fmt!r}")
         rows = self._read_version(vdir, fmt, df.schema).count()
@@ -82,7 +84,7 @@ class TableStore:
 
     def _read_version(self, vdir: str, fmt: str, schema: T.StructType) -> DataFrame:
         if fmt == "csv":
-            return self.spark.read.option("header", True).schema(schema).csv(vdir)
+            return read_csv_typed(self.spark, vdir, schema)
         return self.spark.read.parquet(vdir)
 
     def read(self, name: str) -> DataFrame:

@@ -2,17 +2,22 @@
 
 Payment files land in a folder (or match a glob) and are read as a file stream
 with the payments schema. Progress is checkpointed, and every sink is idempotent
-per micro-batch: a batch writes only its own folder, replaced whole, so a batch
-repeated after a stop is written once. Running sums per key are kept in Spark's
-state store (update mode), and each batch records the new absolute values of
-the keys it changed; the current table is the latest value per key. No
-watermark is set: a late row for an old month updates that month.
+per micro-batch: a batch writes a fresh attempt folder under its own batch
+folder, skips the write when an earlier attempt was committed, and readers take
+one committed attempt per batch, so a batch repeated after a stop counts once
+and nothing is deleted. Running sums per key are kept in Spark's state store
+(update mode), and each batch records the new absolute values of the keys it
+changed; the current table is the latest value per key. No watermark is set: a
+late row for an old month updates that month.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +27,31 @@ from mkopo.schema import MONEY, PAYMENTS_SCHEMA
 from mkopo.sources.readers import conform
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+
+
+def _has_committed_attempt(spark: SparkSession, batch_dir: str) -> bool:
+    try:
+        spark.read.text(f"{batch_dir}/{ATTEMPT}=*/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_batch_once(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch to a fresh attempt folder unless it is already committed."""
+    batch_dir = f"{root.rstrip('/')}/{BATCH}={batch_id}"
+    if _has_committed_attempt(batch.sparkSession, batch_dir):
+        return
+    attempt = f"t{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    batch.write.mode("errorifexists").parquet(f"{batch_dir}/{ATTEMPT}={attempt}")
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All micro-batches written under root, one committed attempt per batch."""
+    rows = spark.read.parquet(root)
+    chosen = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return rows.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
 
 
 def payment_stream(
@@ -53,11 +83,11 @@ class KeyedChanges:
         self.keys = list(keys)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        write_batch_once(changes, self.path, batch_id)
 
     def current(self) -> DataFrame:
         """One row per key with the values of its latest batch."""
-        log = self.spark.read.parquet(self.path)
+        log = read_batches(self.spark, self.path)
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
@@ -96,11 +126,11 @@ def ingest_cleaned_payments(
             "month",
             F.col("month").alias("pay_month_only"),
         )
-        cleaned.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
+        write_batch_once(cleaned, table_path, batch_id)
 
     stream = payment_stream(spark, source, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(clean), checkpoint)
-    return spark.read.parquet(table_path).drop(BATCH)
+    return read_batches(spark, table_path).drop(BATCH)
 
 
 def keep_monthly_receipts(

@@ -92,6 +92,17 @@ def test_repeated_batch_is_written_once(spark, scratch_dir):
     log.write_batch(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
     log.write_batch(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
     assert sorted(log.current().collect()) == [(1, 11), (2, 20)]
+    assert len(os.listdir(f"{scratch_dir}/batch_id=1")) == 1
+
+
+def test_replayed_batch_after_crash_counts_once(spark, scratch_dir):
+    from mkopo.streaming.payments import read_batches
+
+    batch = spark.createDataFrame([(1, 5)], "k int, v int")
+    # Two committed attempts of one batch, as after a stop between commit and checkpoint.
+    for attempt in ("t1-a", "t2-b"):
+        batch.write.parquet(f"{scratch_dir}/batch_id=0/attempt={attempt}")
+    assert read_batches(spark, scratch_dir).count() == 1
 
 
 def test_streaming_jobs_match_batch(spark, data_root):
