@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mkopo.llm import decontaminate, line_dedup, packing, personal_data, quality, secret_scan, sharding, url_filter
+from mkopo.llm import decontaminate, line_dedup, ngram_join, packing, passage_dedup, personal_data, quality, secret_scan, sharding, url_filter
 from mkopo.plans.folders import shared_folder
 
 
@@ -86,3 +86,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     weights = quality.quality_weights(documents, read(spark, folder, "labels"))
     return quality.judge(documents, weights, carry=["doc_id"])
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their distinct three-word shingles."""
+    return ngram_join.similar_documents(read(spark, folder, "documents"), width=3, percent=90)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in passages of 200 bytes or more, and a digest of what doesn't."""
+    kept = passage_dedup.remove_repeated_passages(read(spark, folder, "documents"), carry=["doc_id"])
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Bytes of text that a slice holds, unless one text alone is longer.
+#: Bytes of text that a slice holds, unless one text alone is longer, and its rows at most.
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 1 << 15
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -136,7 +137,7 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
     at = 0
     while at < len(batch):
         before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
+        to = min(at + SLICE_ROWS, max(at + 1, int(np.searchsorted(ends, before + most, side="right"))))
         yield batch.slice(at, to - at)
         at = to
 
