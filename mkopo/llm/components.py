@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
         larger = links.select(F.col("b").alias("a"), F.col("a").alias("far")).join(least, "a").select(F.col("far").alias("a"), F.col("least").alias("b"))
-        larger = larger.where("a <> b").distinct()
+        larger = larger.where("a <> b")
         smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(smallest, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
         links = smaller.where("a <> b").distinct().checkpoint()

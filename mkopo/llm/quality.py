@@ -19,6 +19,8 @@ from mkopo.llm.texts import SegmentHash, Texts, WHITE_SPACE, map_texts, mix, sli
 
 NGRAM_BYTES = 4
 BUCKET_BITS = 16
+#: Weight of the corpus in the smoothed target.
+PRIOR = 0.01
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: A weight of 1 nat in the whole numbers that scores are summed in; whole sums don't depend on their order.
 UNIT = 1 << 20
@@ -85,9 +87,9 @@ def ngram_weights(counts: DataFrame) -> np.ndarray:
         corpus[row.bucket], target[row.bucket] = row.corpus, row.target
     if not target.sum():
         return np.zeros(size + 1, np.int64)
-    # the corpus share is the prior of the target, worth one n-gram per bucket
+    # the corpus share is the prior of the target, with a fixed part of its weight at any size
     share = (corpus + 1) / (corpus.sum() + size)
-    ratio = np.log((target + share * size) / (target.sum() + size)) - np.log(share)
+    ratio = np.log((target / target.sum() + PRIOR * share) / (1 + PRIOR)) - np.log(share)
     return np.append(np.rint(ratio * UNIT), 0).astype(np.int64)
 
 
