@@ -28,9 +28,8 @@ def parse_iso_date(c) -> Column:
     The shape test (ten characters, a digit first, dashes at positions 5 and 8)
     rejects the shorter and signed forms the cast accepts ('2024-1-5', '2024',
     '+024-01-05') and year 0000, which precedes the calendar's first year; the
-    cast then checks the digits and the calendar. It is cheap
-    enough to evaluate twice, which happens when Catalyst copies it into a pushed
-    down filter.
+    cast then checks the digits and the calendar. As the cast ignores what follows
+    a time mark and trims control characters, the date written back must equal the text.
     """
     text = F.btrim(_col(c), F.lit(_EDGE_SPACE))
     shaped = (
@@ -40,7 +39,8 @@ def parse_iso_date(c) -> Column:
         & F.substring(text, 1, 1).between(F.lit("0"), F.lit("9"))
         & (F.substring(text, 1, 4) != F.lit("0000"))
     )
-    return F.when(shaped, text.try_cast("date"))
+    date = text.try_cast("date")
+    return F.when(shaped & (date.cast("string") == text), date)
 
 
 def month_start(c) -> Column:

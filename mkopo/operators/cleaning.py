@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mkopo.functions import (
@@ -30,15 +30,15 @@ def rename_key(contracts: DataFrame) -> DataFrame:
 def first_rows(df: DataFrame, key: str, order_col: str = SOURCE_ORDER) -> DataFrame:
     """One row per non-null key: the row with the smallest order_col.
 
-    Written as an aggregate rather than a window so each map task collapses its
-    own copies of a key before the shuffle: a key repeated on a large share of
-    the rows costs no more than any other key.
+    Written as a row number limited to 1, which lets Catalyst prune unused columns
+    and keep one row per key in each map task before the shuffle: a key repeated on
+    a large share of the rows costs no more than any other key.
     """
     others = [c for c in df.columns if c not in (key, order_col)]
-    picked = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.min_by(F.struct(*others), F.col(order_col)).alias("_row")
+    ranked = df.filter(F.col(key).isNotNull()).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(key).orderBy(order_col))
     )
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return ranked.filter(F.col("_rank") == 1).select(key, *others)
 
 
 def dedupe_contracts(contracts_raw: DataFrame) -> DataFrame:

@@ -188,10 +188,13 @@ def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_actuals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored monthly actuals over payments, with the late delivery merged in once."""
     from mkopo.plans.actuals_store import ActualsStore
-    from mkopo.plans.folders import job_folder
+    from mkopo.plans.folders import fingerprint, job_folder
 
     book = portfolio(spark, data_dir)
-    store = ActualsStore(spark, job_folder(spark, "monthly_actuals_upsert", data_dir), book.contracts)
+    contracts, payments, late = (table_path(data_dir, t) for t in ("contracts", "payments", "late_payments"))
+    # other base files start another store; a new late delivery joins the one there is
+    folder = job_folder(spark, "monthly_actuals_upsert", data_dir, fingerprint(spark, contracts, payments))
+    store = ActualsStore(spark, folder, book.contracts)
     store.merge(book.payments_raw, "payments")
-    store.merge(read_payments(spark, table_path(data_dir, "late_payments")), "late_payments")
+    store.merge(read_payments(spark, late), f"late_payments {fingerprint(spark, late)}")
     return store.read()

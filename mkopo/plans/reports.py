@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mkopo.plans.folders import fingerprint
 from mkopo.plans.portfolio import Portfolio
 from mkopo.schema import PRODUCT_COLUMNS, MissingColumnsError
 from mkopo.settings import Settings
@@ -29,10 +30,11 @@ from mkopo.sources.store import TableStore
 
 ReportFn = Callable[[Portfolio], DataFrame]
 
-# Report tables of a full run: name, builder and the key columns it is ordered by.
+# Report tables of a full run: name, builder and the key columns it is ordered by;
+# without any, the report keeps its own order.
 REPORTS: dict[str, tuple[ReportFn, tuple[str, ...]]] = {
     "Contracts_Cleaned": (Portfolio.contracts_cleaned, ("contract_id",)),
-    "Payments_Cleaned": (Portfolio.payments_cleaned, ("contract_id", "pay_month")),
+    "Payments_Cleaned": (Portfolio.payments_cleaned, ()),
     "Collection_Rate_Trend": (Portfolio.collection_rate, ("company", "month")),
     "Repayment_Rate_Trend": (Portfolio.repayment_rate, ("company", "month")),
     "PAR_Trend": (Portfolio.par_trend, ("company", "month")),
@@ -73,15 +75,19 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def run_id_for(contracts_path, payments_path, settings: Settings, tables: Sequence[str]) -> str:
-    """Default run id: a digest of the input paths, the settings and the tables.
+def run_id_for(
+    spark: SparkSession, contracts_path, payments_path, settings: Settings, tables: Sequence[str]
+) -> str:
+    """Default run id: a digest of the input files, the settings and the tables.
 
-    Pass an explicit run id when inputs may change in place under the same paths.
+    A run over unchanged files resumes; a new or rewritten file under the same path
+    starts a new run.
     """
     payload = json.dumps(
         {
             "contracts": contracts_path,
             "payments": payments_path,
+            "files": [fingerprint(spark, contracts_path), fingerprint(spark, payments_path)],
             "settings": asdict(settings),
             "tables": list(tables),
         },
@@ -144,7 +150,7 @@ def run_reports(
     if "Cash_Flow" in tables and not raw.has_product_columns:
         missing = [c for c in PRODUCT_COLUMNS if c not in raw.contract_columns]
         raise MissingColumnsError("contracts", missing)
-    run_id = run_id or run_id_for(contracts_path, payments_path, settings, tables)
+    run_id = run_id or run_id_for(spark, contracts_path, payments_path, settings, tables)
     store = TableStore(spark, output_dir)
     book = _prepared_portfolio(spark, raw, store, run_id)
     def write(name: str) -> tuple[str, int]:
@@ -152,7 +158,7 @@ def run_reports(
         latest = store.latest(name)
         if latest is not None and latest["tag"] == run_id:
             return name, latest["rows"]
-        return name, store.write(name, build(book).orderBy(*keys), tag=run_id)
+        return name, store.write(name, build(book).orderBy(*keys) if keys else build(book), tag=run_id)
 
     # Independent tables are written concurrently; each is a chain of small stages.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(tables)))) as pool:

@@ -15,7 +15,7 @@ from mkopo.operators.cleaning import with_lifetime_paid
 from mkopo.operators.collections import collection_rate
 from mkopo.operators.delinquency import par_trend, with_streaks
 from mkopo.operators.ledger import build_ledger
-from mkopo.plans.folders import job_folder
+from mkopo.plans.folders import fingerprint, job_folder
 from mkopo.plans.jobs import portfolio, table_path
 from mkopo.sources.store import TableStore
 from mkopo.streaming.payments import (
@@ -31,11 +31,12 @@ def _source(data_dir: str, *tables: str) -> str:
 
 
 def _prepared_contracts(spark: SparkSession, data_dir: str, folder: str):
-    """Prepared contracts, written once so micro-batches do not redo deduplication."""
+    """Prepared contracts, written once for each state of the export so micro-batches do not redo deduplication."""
     book = portfolio(spark, data_dir)
     store = TableStore(spark, f"{folder}/static")
-    if store.tag("contracts") != "prepared":
-        store.write("contracts", book.contracts, tag="prepared")
+    tag = fingerprint(spark, table_path(data_dir, "contracts"))
+    if store.tag("contracts") != tag:
+        store.write("contracts", book.contracts, tag=tag)
     return book, store.read("contracts")
 
 
@@ -43,8 +44,7 @@ def _receipts(spark: SparkSession, data_dir: str, job: str, *tables: str):
     folder = job_folder(spark, job, data_dir)
     book, contracts = _prepared_contracts(spark, data_dir, folder)
     log = keep_monthly_receipts(
-        spark, _source(data_dir, *tables), f"{folder}/receipts", f"{folder}/checkpoint",
-        max_files_per_trigger=1,
+        spark, _source(data_dir, *tables), f"{folder}/receipts", f"{folder}/checkpoint"
     )
     return book, contracts, log.current()
 

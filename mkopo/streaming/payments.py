@@ -49,9 +49,14 @@ def write_batch_once(batch: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All micro-batches written under root, one committed attempt per batch."""
-    rows = spark.read.parquet(root)
-    chosen = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-    return rows.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    committed: dict[str, str] = {}
+    for attempt in sorted(f.getPath().getParent().toString() for f in found):
+        committed.setdefault(attempt.rpartition("/")[0], attempt)
+    if not committed:
+        return spark.read.parquet(root).drop(ATTEMPT).limit(0)
+    return spark.read.option("basePath", root).parquet(*committed.values()).drop(ATTEMPT)
 
 
 def payment_stream(

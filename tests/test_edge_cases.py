@@ -170,3 +170,11 @@ def test_missing_required_column_stops_before_work(spark):
     p = spark.createDataFrame([], "contract_id long, pay_month string, total_paid decimal(18,6)")
     with pytest.raises(MissingColumnsError, match="registration_date"):
         Portfolio(c, p)
+
+
+def test_text_after_a_date_is_no_date(spark):
+    from mkopo.functions import parse_iso_date
+
+    texts = [("2024-01-1T",), ("2024-01-1\x01",), (" 2024-01-15 ",)]
+    found = spark.createDataFrame(texts, "text string").select(parse_iso_date("text").cast("string"))
+    assert [r[0] for r in found.collect()] == [None, None, "2024-01-15"]

@@ -76,7 +76,7 @@ def test_store_replaces_whole_tables(spark, scratch_dir):
 
 def test_report_run_restart_equals_uninterrupted(spark, folder, scratch_dir):
     contracts, payments = f"{folder}/contracts.parquet", f"{folder}/payments.parquet"
-    run_id = run_id_for(contracts, payments, jobs.Settings(), COHORT_TABLES)
+    run_id = run_id_for(spark, contracts, payments, jobs.Settings(), COHORT_TABLES)
     run_reports(spark, contracts, payments, f"{scratch_dir}/a", COHORT_TABLES[:1], run_id=run_id)
     first = TableStore(spark, f"{scratch_dir}/a").latest(COHORT_TABLES[0])
     restarted = run_reports(spark, contracts, payments, f"{scratch_dir}/a", COHORT_TABLES, run_id=run_id)
@@ -144,3 +144,19 @@ def test_report_roundtrip_identical(spark, folder, scratch_dir):
     rows = roundtrip_reports(spark, book, f"{scratch_dir}/out", ("Contracts_Cleaned", "PAR_Trend")).collect()
     assert len(rows) == 4
     assert all(r["identical"] and r["rows_written"] == r["rows_read"] for r in rows)
+
+
+def test_new_file_under_the_same_path_starts_a_new_run(spark, folder, scratch_dir):
+    contracts, payments = f"{folder}/contracts.parquet", f"{scratch_dir}/payments"
+    table = ("Collection_Rate_Trend",)
+    rows = spark.read.parquet(f"{folder}/payments.parquet")
+    rows.write.parquet(payments)
+    total = lambda: read_report(spark, f"{scratch_dir}/out", table[0]).selectExpr("sum(total_paid)").first()[0]
+    versions = []
+    for new in (None, None, rows):
+        if new is not None:
+            new.write.mode("append").parquet(payments)
+        run_reports(spark, contracts, payments, f"{scratch_dir}/out", table)
+        versions.append((TableStore(spark, f"{scratch_dir}/out").latest(table[0])["version"], total()))
+    assert versions[0] == versions[1]
+    assert versions[2][1] > versions[0][1]

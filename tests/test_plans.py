@@ -63,3 +63,10 @@ def test_building_plans_launches_no_job(spark, folder):
     for name in ("collection_rate", "par_trend", "cash_flow", "fpd_rate", "portfolio_value"):
         getattr(book, name)()
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_deduplication_reads_only_used_columns(spark, data_root):
+    from mkopo.plans import jobs
+
+    plan = jobs.collection_rate(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "company" in plan and "occupation" not in plan and "gender" not in plan

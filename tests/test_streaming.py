@@ -114,3 +114,12 @@ def test_streaming_jobs_match_batch(spark, data_root):
     merged = stream_jobs.streaming_late_payment_merge(spark, folder)
     both = jobs.portfolio(spark, folder).with_payments(jobs.combined_payments(spark, folder))
     assert same(merged, both.monthly_actuals())
+
+
+def test_half_published_attempt_is_not_read(spark, scratch_dir):
+    from mkopo.streaming.payments import read_batches
+
+    # made up: the first attempt lost its second row and never finished
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch_dir}/batch_id=0/attempt=t1")
+    spark.range(2).write.parquet(f"{scratch_dir}/batch_id=0/attempt=t2")
+    assert read_batches(spark, scratch_dir).count() == 2
