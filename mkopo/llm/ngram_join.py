@@ -8,6 +8,7 @@ it. Within a cohort, trees of signatures find the links exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from mkopo.llm.texts import LOWER, SegmentHash, Texts, arrow_list, map_texts, mi
 
 #: Bits of a shingle's hash; the rest of a word holds the document's place in its slice.
 TOKEN_BITS = 48
-#: Different sets of a cohort that are joined in one piece. Larger cohorts are cut into blocks, and each pair of blocks is joined.
+#: Different sets of a cohort and size that are joined in one piece. Larger groups are cut into blocks, and each pair of blocks is joined.
 BLOCK_SETS = 1 << 15
 #: Tokens that a task joins at once, about.
 TASK_TOKENS = 4 << 20
@@ -185,12 +186,16 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     # copies link to the smallest id among them, which alone goes on
     firsts = members.groupBy("cohort", "whole").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n")).checkpoint()
     copies = members.join(firsts, ["cohort", "whole"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    sizes = firsts.groupBy("cohort").agg(F.count("*").alias("sets")).where("sets > 1")
+    # sizes of similar sets are at most one class apart; a set meets its own class and the one below
+    step = math.log(100 / percent) + 1e-6
+    class_of = F.floor(F.log(F.col("n").cast("double")) / F.lit(step)).cast("int")
+    firsts = firsts.withColumn("class", F.explode(F.array(class_of, class_of - 1)))
+    sizes = firsts.groupBy("cohort", "class").agg(F.count("*").alias("sets")).where("sets > 1")
     blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
     own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
-    to_join = firsts.join(sizes, "cohort").withColumn("blocks", blocks).withColumn("own", own)
+    to_join = firsts.join(sizes, ["cohort", "class"]).withColumn("blocks", blocks).withColumn("own", own)
     to_join = to_join.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    to_join = to_join.select(F.col("first").alias("id"), "whole", "n", F.xxhash64("cohort", F.least("own", "other"), F.greatest("own", "other")).alias("block")).checkpoint()
+    to_join = to_join.select(F.col("first").alias("id"), "whole", "n", F.xxhash64("cohort", "class", F.least("own", "other"), F.greatest("own", "other")).alias("block")).checkpoint()
     shares = 1 + (to_join.agg(F.sum("n")).first()[0] or 0) // TASK_TOKENS
 
     def compute_sets():

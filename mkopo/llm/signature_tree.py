@@ -7,7 +7,7 @@ import numpy as np
 #: Sets in a leaf, children of a node, and 64-bit words of a bitmap.
 LEAF = 32
 FAN = 4
-WORDS = 16
+WORDS = 64
 
 
 class SignatureTree:
