@@ -25,7 +25,7 @@ TOKEN_BITS = 48
 #: Different sets of a cohort and size that are joined in one piece. Larger groups are cut into blocks, and each pair of blocks is joined.
 BLOCK_SETS = 1 << 15
 #: Tokens that a task joins at once, about.
-TASK_TOKENS = 4 << 20
+TASK_TOKENS = 1 << 20
 
 
 def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,6 +28,9 @@ class SignatureTree:
         self.order = np.lexsort((least, sizes))
         self.sizes, self.bitmaps = sizes[self.order], bitmaps[self.order]
         self.shared = self.sizes - np.bitwise_count(self.bitmaps).sum(axis=1, dtype=np.int64)
+        # a quarter of the width rules out most pairs
+        self.folded = np.bitwise_or.reduce(self.bitmaps.reshape(len(sets), 4, WORDS // 4), axis=1)
+        self.shared_folded = self.sizes - np.bitwise_count(self.folded).sum(axis=1, dtype=np.int64)
         self.group = np.arange(len(sets))
         first = np.arange(0, len(sets), LEAF)
         level = (np.bitwise_or.reduceat(self.bitmaps, first), self.sizes[first], np.maximum.reduceat(self.sizes, first), np.maximum.reduceat(self.shared, first))
@@ -83,10 +86,11 @@ class SignatureTree:
         if not len(i):
             return
         i, j = i + p, j + q
-        bits = np.bitwise_count(self.bitmaps[i] & self.bitmaps[j]).sum(axis=1, dtype=np.int64)
-        size_a, size_b = self.sizes[i], self.sizes[j]
-        may = np.flatnonzero(self._may_link(bits, size_a, size_a, self.shared[i], size_b, size_b, percent))
-        for x, y in zip(i[may].tolist(), j[may].tolist()):
+        for bitmaps, shared in ((self.folded, self.shared_folded), (self.bitmaps, self.shared)):
+            bits = np.bitwise_count(bitmaps[i] & bitmaps[j]).sum(axis=1, dtype=np.int64)
+            may = self._may_link(bits, self.sizes[i], self.sizes[i], shared[i], self.sizes[j], self.sizes[j], percent)
+            i, j = i[may], j[may]
+        for x, y in zip(i.tolist(), j.tolist()):
             u, v = self.root(x), self.root(y)
             if u == v:
                 continue
