@@ -1,9 +1,9 @@
 """N-gram similarity join: groups of documents that share most of their word n-grams.
 
-Documents become sets of hashed shingles. Two sets that are similar enough differ in so few
-tokens that, cut into somewhat more parts by token, they have equal parts. Documents with an
-equal part are candidates for each other, and what candidates connect is a cohort: no link leaves
-it. Within a cohort, trees of signatures find the links exactly.
+Documents become sets of hashed shingles. Two sets that are similar enough have one of their
+rarest shingles in common, so that passages that many documents share connect nobody. Sets with
+such a shingle are candidates for each other, and what candidates connect is a cohort: no link
+leaves it. Within a cohort, trees of signatures find the links exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from mkopo.llm.texts import LOWER, SegmentHash, Texts, arrow_list, map_texts, mi
 
 #: Bits of a shingle's hash; the rest of a word holds the document's place in its slice.
 TOKEN_BITS = 48
+#: Ranges of shingles, for each shuffle partition, in which their documents are counted.
+RANGES = 4
 #: Different sets of a cohort and size that are joined in one piece. Larger groups are cut into blocks, and each pair of blocks is joined.
 BLOCK_SETS = 1 << 15
 #: Tokens that a task joins at once, about.
@@ -52,52 +54,59 @@ def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return (packed >> np.uint64(TOKEN_BITS)).astype(np.int64), packed & np.uint64((1 << TOKEN_BITS) - 1)
 
 
-def size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lowest size of each class, and the parts that sets are cut into for pairs whose smaller set is in it.
+def _counted(token: np.ndarray, percent: int) -> np.ndarray:
+    """Whether a shingle is one of those whose documents are counted: two and a half times as many as a prefix has."""
+    return (token & np.uint64(255)).astype(np.int64) * 100 < 256 * 2.5 * (100 - percent)
 
-    Sizes of similar sets are in one class or in neighbouring ones. There are two parts more than
-    such sets can differ in, so that two parts are equal.
+
+def _prefix(n, percent: int):
+    """So many of the first shingles in any fixed order can't all be missing from a similar set's first ones."""
+    return n - (percent * n + 99) // 100 + 1
+
+
+def _share_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (whole, tokens): each set's counted shingles that other sets have too, with the number of these sets in the high bits.
+
+    Rows come by range of shingles, and one range is held at a time.
     """
-    lows, parts, low = [], [], 1
-    while not lows or low <= largest:
-        high = low * 100 // percent
-        lows.append(low)
-        parts.append((100 - percent) * (high + high * 100 // percent) // (100 + percent) + 2)
-        low = high + 1
-    return np.array(lows), np.array(parts)
-
-
-def part_keys(owner: np.ndarray, token: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each document's parts, and how many it has. Equal parts have equal keys."""
-    lows, parts = size_classes(int(sizes.max(initial=1)), percent)
-    class_of = np.searchsorted(lows, sizes, side="right") - 1
-    spread = mix(token)
-    all_keys, all_owners = [], []
-    for step in (0, 1):  # as the smaller or equal one of a pair, and as the larger one
-        scheme = class_of - step
-        used = (scheme >= 0) & (sizes > 0)
-        n_parts = np.where(used, parts[scheme], 0)
-        first = np.concatenate([[0], np.cumsum(n_parts)])
-        mine = used[owner]
-        at = first[owner[mine]] + (token[mine] % n_parts[owner[mine]].astype(np.uint64)).astype(np.int64)
-        sums = np.zeros(first[-1], dtype=np.uint64)
-        np.add.at(sums, at, spread[mine])
-        full = np.bincount(at, minlength=first[-1]) > 0
-        doc = np.repeat(np.arange(len(sizes)), n_parts)
-        part = np.arange(first[-1]) - first[doc]
-        # an empty part says little; one of two equal parts isn't empty, unless both sets have two such
-        empty = np.bincount(doc[~full], minlength=len(sizes))
-        keep = full | (empty[doc] > 1)
-        key = mix(sums + mix((scheme[doc].astype(np.uint64) << np.uint64(32)) + part.astype(np.uint64)))
-        all_keys.append(key[keep])
-        all_owners.append(doc[keep])
-    doc, key = np.concatenate(all_owners), np.concatenate(all_keys)
-    order = np.argsort(doc, kind="stable")
-    return key[order], np.bincount(doc, minlength=len(sizes))
+
+    def counted(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        held = pa.Table.from_batches(parts).combine_chunks()
+        sets, packed = held.column("sets").combine_chunks(), held.column("packed")
+        first = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+        wholes = sets.flatten().to_numpy()
+        entries = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in packed]
+        whole = wholes[np.repeat(first[:-1], [len(x) for x in entries]) + (np.concatenate(entries) & np.uint64(0xFFFF)).astype(np.int64)]
+        token = np.concatenate(entries) >> np.uint64(64 - TOKEN_BITS)
+        order = np.lexsort((whole, token))
+        whole, token = whole[order], token[order]
+        new = np.ones(len(token), dtype=bool)
+        new[1:] = (token[1:] != token[:-1]) | (whole[1:] != whole[:-1])  # copies in other slices
+        whole, token = whole[new], token[new]
+        _, run, count = np.unique(token, return_inverse=True, return_counts=True)
+        count = count[run]
+        value = (np.minimum(count, 0x7FFF).astype(np.int64) << TOKEN_BITS) | token.astype(np.int64)
+        whole, value = whole[count > 1], value[count > 1]
+        order = np.argsort(whole, kind="stable")
+        names, sizes = np.unique(whole, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(names), arrow_list(value[order], sizes)], names=["whole", "tokens"])
+
+    parts: list[pa.RecordBatch] = []
+    for batch in batches:
+        ranges = batch.column("range").to_numpy()
+        cuts = [0, *(np.flatnonzero(ranges[1:] != ranges[:-1]) + 1).tolist(), len(ranges)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a < b:
+                if parts and parts[-1].column("range")[0].as_py() != ranges[a]:
+                    yield counted(parts)
+                    parts = []
+                parts.append(batch.slice(a, b - a))
+    if parts:
+        yield counted(parts)
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
-    """Links (a, b) from documents to one that has an equal part, enough to connect all that have."""
+    """Links (a, b) between ids with a common key, enough to connect all that have one."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # of the documents in a batch with one key, only the first is sent on; the others link to it here
@@ -120,7 +129,7 @@ def _candidates(signatures: DataFrame) -> DataFrame:
             )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # rows come by key, so that one row is all there is to remember
+        # rows come by key and id, so that one row is all there is to remember; all link to the first
         last_key, last_id = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             found = batch.column("b").is_valid().to_numpy(zero_copy_only=False)
@@ -128,14 +137,15 @@ def _candidates(signatures: DataFrame) -> DataFrame:
             open_ = batch.filter(pa.array(~found))
             keys = np.concatenate([last_key, open_.column("key").to_numpy()])
             ids = np.concatenate([last_id, open_.column("a").to_numpy()])
-            same = np.flatnonzero(keys[1:] == keys[:-1])
-            pairs = np.unique(np.column_stack([ids[same + 1], ids[same]]), axis=0) if len(same) else np.zeros((0, 2), np.int64)
-            last_key, last_id = keys[-1:], ids[-1:]
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+            first = ids[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))] if len(keys) else ids
+            pairs = np.unique(np.column_stack([ids[~new], first[~new]]), axis=0) if (~new).any() else np.zeros((0, 2), np.int64)
+            last_key, last_id = keys[-1:], first[-1:]
             yield ready
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     rows = signatures.select("id", "keys").mapInArrow(gather, "key long, a long, b long")
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").where("a <> b").distinct()
+    return rows.repartition("key").sortWithinPartitions("key", "a").mapInArrow(link, "a long, b long").where("a <> b").distinct()
 
 
 def _joined(percent: int):
@@ -166,26 +176,70 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     has a null component.
     """
 
+    ranges = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def compute_signatures():
         def work(texts: Texts, _) -> dict:
             owner, token = shingles(texts, width)
             sizes = np.bincount(owner, minlength=len(texts))
             total = np.zeros(len(texts), dtype=np.uint64)
             np.add.at(total, owner, mix(token))
-            keys, n_keys = part_keys(owner, token, sizes, percent)
-            return {"n_shingles": sizes, "whole": mix(total + sizes.astype(np.uint64)).view(np.int64), "keys": arrow_list(keys.view(np.int64), n_keys)}
+            whole = mix(total + sizes.astype(np.uint64)).view(np.int64)
+            chosen = _counted(token, percent)
+            n_counted = np.bincount(owner[chosen], minlength=len(texts))
+            # a prefix takes the others last, as they stand
+            others, other_token = owner[~chosen], token[~chosen]
+            n_others = sizes - n_counted
+            place = np.arange(len(others)) - (np.cumsum(n_others) - n_others)[others]
+            taken = place < (_prefix(sizes, percent) - n_counted)[others]
+            more = arrow_list(other_token[taken].astype(np.int64), np.bincount(others[taken], minlength=len(texts)))
+            # one of equal sets sends its shingles to be counted, each range of them in a row
+            names, one = np.unique(whole, return_index=True)
+            slot = np.full(len(texts), -1)
+            slot[one] = np.arange(len(one))
+            chosen &= slot[owner] >= 0
+            packed = np.sort((token[chosen] << np.uint64(64 - TOKEN_BITS)) | slot[owner[chosen]].astype(np.uint64))
+            of_range = ((packed >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            sent, first = np.unique(of_range, return_index=True)
+            sets, entries = [], []
+            for part in np.split(packed, first[1:]) if len(sent) else []:
+                local, place = np.unique(part & np.uint64(0xFFFF), return_inverse=True)
+                sets.append(names[local.astype(np.int64)])
+                entries.append(((part >> np.uint64(16) << np.uint64(16)) | place.astype(np.uint64)).tobytes())
+            n, m = len(texts), len(sent)
+            padded = lambda x: pa.concat_arrays([x, pa.nulls(m, x.type)])
+            return {
+                "row": np.concatenate([np.arange(n), np.zeros(m, np.int64)]),
+                "n_shingles": padded(pa.array(sizes)),
+                "whole": padded(pa.array(whole)),
+                "n_counted": padded(pa.array(n_counted)),
+                "more": padded(more),
+                "range": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(sent)]),
+                "sets": pa.array([None] * n + sets, pa.list_(pa.int64())),
+                "packed": pa.array([None] * n + entries, pa.binary()),
+            }
 
         return work
 
     source = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    signatures = map_texts(source, "text", compute_signatures, "n_shingles long, whole long, keys array<bigint>", ["id"]).checkpoint()
+    fields = "n_shingles long, whole long, n_counted long, more array<bigint>, range long, sets array<bigint>, packed binary"
+    signatures = map_texts(source, "text", compute_signatures, fields, ["id"]).checkpoint()
+    to_count = signatures.where("range is not null").select("range", "sets", "packed")
+    signatures = signatures.where("range is null").select("id", "n_shingles", "whole", "n_counted", "more")
     known = signatures.where("id is not null and n_shingles > 0")
 
-    cohorts = connected_components(_candidates(known)).withColumnRenamed("component", "cohort")
-    members = known.select("id", "whole", "n_shingles").join(cohorts, "id")
     # copies link to the smallest id among them, which alone goes on
-    firsts = members.groupBy("cohort", "whole").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n")).checkpoint()
-    copies = members.join(firsts, ["cohort", "whole"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
+    one = known.groupBy("whole").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), F.max("n_counted").alias("n_counted"), F.max("more").alias("more")).checkpoint()
+    shared = to_count.repartition("range").sortWithinPartitions("range").mapInArrow(_share_counts, "whole long, tokens array<bigint>")
+    shared = shared.groupBy("whole").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+    prefix = F.least(F.expr(f"n - ({percent} * n + 99) div 100 + 1"), "n_counted")
+    # shingles that no other set has come first in a prefix and link nobody
+    linking = F.greatest(F.lit(0), prefix - F.col("n_counted") + F.size("tokens")).cast("int")
+    keyed = one.join(shared, "whole", "left").withColumn("tokens", F.coalesce("tokens", F.array().cast("array<bigint>")))
+    keyed = keyed.select(F.col("whole").alias("id"), F.concat(F.slice("tokens", F.lit(1), linking), "more").alias("keys")).where(F.size("keys") > 0)
+    cohorts = connected_components(_candidates(keyed)).select(F.col("id").alias("whole"), F.col("component").alias("cohort"))
+    firsts = one.select("whole", "first", "n").join(cohorts, "whole").checkpoint()
+    copies = known.select("id", "whole").join(one.select("whole", "first"), "whole").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
     # sizes of similar sets are at most one class apart; a set meets its own class and the one below
     step = math.log(100 / percent) + 1e-6
     class_of = F.floor(F.log(F.col("n").cast("double")) / F.lit(step)).cast("int")
