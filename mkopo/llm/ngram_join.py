@@ -22,8 +22,6 @@ from mkopo.llm.texts import LOWER, SegmentHash, Texts, arrow_list, map_texts, mi
 
 #: Bits of a shingle's hash; the rest of a word holds the document's place in its slice.
 TOKEN_BITS = 48
-#: Ranges of shingles, for each shuffle partition, in which their documents are counted.
-RANGES = 4
 #: Different sets of a cohort and size that are joined in one piece. Larger groups are cut into blocks, and each pair of blocks is joined.
 BLOCK_SETS = 1 << 15
 #: Tokens that a task joins at once, about.
@@ -176,7 +174,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     has a null component.
     """
 
-    ranges = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compute_signatures():
         def work(texts: Texts, _) -> dict:
