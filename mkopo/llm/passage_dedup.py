@@ -162,8 +162,9 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
         return work
 
     places = open_.groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
-    one_each = keyed.select("__uid", F.col(f"`{text}`").alias("text")).join(places.hint("shuffle_hash"), "__uid")
-    passages = map_texts(one_each, "text", compute_passages, "start long, key long, passage binary", ["__uid", "places"])
+    # reads the columns that the last pass reads, so that both use one shuffle of the texts
+    placed = keyed.join(places.hint("shuffle_hash"), "__uid")
+    passages = map_texts(placed, text, compute_passages, "start long, key long, passage binary", ["__uid", "places"], beside=carry)
     passages = passages.drop("places").withColumnRenamed("__uid", "uid").dropDuplicates(["uid", "start"])
     found = passages.groupBy(F.pmod("key", F.lit(shares))).applyInArrow(_repeats(length), "uid long, start long, end long")
     covered = judged.where("known").select("uid", "start", "end").unionByName(found)

@@ -156,20 +156,23 @@ def map_texts(
     compute: Callable[[], Callable[[Texts, pa.RecordBatch], Columns]],
     fields: str,
     carry: Iterable[str],
+    beside: Iterable[str] = (),
 ) -> DataFrame:
     """One narrow pass over whole texts.
 
     `compute()` runs once in each task and gives the function that turns a slice into new
     columns, declared in `fields`. A new column replaces an input column of its name. The new
     columns are as long as the slice, or hold `row`: the positions in the slice of the rows
-    that they belong to.
+    that they belong to. Columns named in `beside` are read but not returned: passes that read the
+    same columns after the same shuffle share it.
     """
     added = T._parse_datatype_string(fields)
     new = {f.name.lower() for f in added}
     kept = [c for c in dict.fromkeys(carry) if c.lower() not in new]
     schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in df.schema if f.name in kept), *added])
     kept = [f.name for f in schema][: len(schema) - len(added)]
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").alias("__text"))
+    read = dict.fromkeys([*kept, *beside])
+    source = df.select(*(F.col(f"`{c}`") for c in read), F.col(f"`{text}`").cast("string").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = compute()
