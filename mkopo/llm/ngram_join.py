@@ -62,10 +62,12 @@ def _prefix(n, percent: int):
     return n - (percent * n + 99) // 100 + 1
 
 
-def _share_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (whole, tokens): each set's counted shingles that other sets have too, with the number of these sets in the high bits.
+def _share_counts(parts_of_sets: int):
+    """Counts the sets that have each shingle.
 
-    Rows come by range of shingles, and one range is held at a time.
+    Rows (part, sets, sizes, tokens): of one range of shingles and one part of the sets, all shingles
+    that several sets have, by set, with the number of these sets in the high bits. Rows come by
+    range of shingles, and one range is held at a time.
     """
 
     def counted(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -85,22 +87,54 @@ def _share_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         count = count[run]
         value = (np.minimum(count, 0x7FFF).astype(np.int64) << TOKEN_BITS) | token.astype(np.int64)
         whole, value = whole[count > 1], value[count > 1]
-        order = np.argsort(whole, kind="stable")
-        names, sizes = np.unique(whole, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(names), arrow_list(value[order], sizes)], names=["whole", "tokens"])
-
-    parts: list[pa.RecordBatch] = []
-    for batch in batches:
-        ranges = batch.column("range").to_numpy()
-        cuts = [0, *(np.flatnonzero(ranges[1:] != ranges[:-1]) + 1).tolist(), len(ranges)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if a < b:
-                if parts and parts[-1].column("range")[0].as_py() != ranges[a]:
-                    yield counted(parts)
-                    parts = []
-                parts.append(batch.slice(a, b - a))
-    if parts:
-        yield counted(parts)
+        order = np.lexsort((whole, whole % parts_of_sets))
+        whole, value = whole[order], value[order]
+        first = np.flatnonzero(np.concatenate([[True], whole[1:] != whole[:-1]])[: len(whole)])
+        names, sizes = whole[first], np.diff(np.append(first, len(whole)))
+        part, n_names = np.unique(names % parts_of_sets, return_counts=True)
+        n_values = np.add.reduceat(sizes, np.cumsum(n_names) - n_names) if len(part) else part
+        lists = [arrow_list(names, n_names), arrow_list(sizes.astype(np.int32), n_names), arrow_list(value, n_values)]
+        return pa.RecordBatch.from_arrays([pa.array(part), *lists], names=["part", "sets", "sizes", "tokens"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.RecordBatch] = []
+        for batch in batches:
+            ranges = batch.column("range").to_numpy()
+            cuts = [0, *(np.flatnonzero(ranges[1:] != ranges[:-1]) + 1).tolist(), len(ranges)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if a < b:
+                    if parts and parts[-1].column("range")[0].as_py() != ranges[a]:
+                        yield counted(parts)
+                        parts = []
+                    parts.append(batch.slice(a, b - a))
+        if parts:
+            yield counted(parts)
+
+    return count
+
+
+def _linking_keys(percent: int):
+    def keys(sets: pa.Table, shared: pa.Table) -> pa.Table:
+        """For each set of one part, the shingles of its prefix that may link it, the rarest first."""
+        sets = sets.combine_chunks().sort_by("whole")
+        whole, n, n_counted = (sets.column(c).to_numpy() for c in ("whole", "n", "n_counted"))
+        names, sizes, value = (shared.column(c).combine_chunks().flatten().to_numpy() for c in ("sets", "sizes", "tokens"))
+        name = np.repeat(names, sizes)
+        own = np.isin(name, whole)  # sets without an id are counted but link nobody
+        at, value = np.searchsorted(whole, name[own]), value[own]
+        order = np.lexsort((value, at))
+        at, value = at[order], value[order]
+        n_shared = np.bincount(at, minlength=len(whole))
+        # shingles that no other set has come first in a prefix and link nobody
+        linking = np.minimum(_prefix(n, percent), n_counted) - n_counted + n_shared
+        chosen = np.arange(len(at)) - (np.cumsum(n_shared) - n_shared)[at] < linking[at]
+        more = sets.column("more").combine_chunks()
+        at = np.concatenate([at[chosen], np.repeat(np.arange(len(whole)), more.value_lengths().to_numpy())])
+        value = np.concatenate([value[chosen], more.flatten().to_numpy()])[np.argsort(at, kind="stable")]
+        having, n_keys = np.unique(at, return_counts=True)
+        return pa.table({"id": whole[having], "keys": arrow_list(value, n_keys)})
+
+    return keys
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
@@ -228,13 +262,10 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
 
     # copies link to the smallest id among them, which alone goes on
     one = known.groupBy("whole").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), F.max("n_counted").alias("n_counted"), F.max("more").alias("more")).checkpoint()
-    shared = to_count.repartition("range").sortWithinPartitions("range").mapInArrow(_share_counts, "whole long, tokens array<bigint>")
-    shared = shared.groupBy("whole").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    prefix = F.least(F.expr(f"n - ({percent} * n + 99) div 100 + 1"), "n_counted")
-    # shingles that no other set has come first in a prefix and link nobody
-    linking = F.greatest(F.lit(0), prefix - F.col("n_counted") + F.size("tokens")).cast("int")
-    keyed = one.join(shared, "whole", "left").withColumn("tokens", F.coalesce("tokens", F.array().cast("array<bigint>")))
-    keyed = keyed.select(F.col("whole").alias("id"), F.concat(F.slice("tokens", F.lit(1), linking), "more").alias("keys")).where(F.size("keys") > 0)
+    shared = to_count.repartition("range").sortWithinPartitions("range")
+    shared = shared.mapInArrow(_share_counts(ranges), "part long, sets array<bigint>, sizes array<int>, tokens array<bigint>")
+    by_part = one.select(F.pmod("whole", F.lit(ranges)).cast("long").alias("part"), "whole", "n", "n_counted", "more").groupBy("part")
+    keyed = by_part.cogroup(shared.groupBy("part")).applyInArrow(_linking_keys(percent), "id long, keys array<bigint>")
     cohorts = connected_components(_candidates(keyed)).select(F.col("id").alias("whole"), F.col("component").alias("cohort"))
     firsts = one.select("whole", "first", "n").join(cohorts, "whole").checkpoint()
     copies = known.select("id", "whole").join(one.select("whole", "first"), "whole").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
