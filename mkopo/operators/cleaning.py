@@ -227,22 +227,20 @@ def contract_company(prepared: DataFrame) -> DataFrame:
     return prepared.select("contract_id", "company")
 
 
-def payments_cleaned(payments: DataFrame, prepared: DataFrame, hot_rows: int) -> DataFrame:
+def payments_cleaned(payments: DataFrame, prepared: DataFrame) -> DataFrame:
     """The cleaned payments report, one row per receipt line, ordered by contract and month.
 
     Every row is kept; the company comes from the contract (null for orphans). The
     sort carries a unique tiebreaker so the range partitioner can split a key that
     holds many rows.
     """
-    from mkopo.operators.skew import lookup_join
-
     rows = payments.select(
         "contract_id",
         "pay_month",
         as_double(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("total_paid"),
         "month",
     )
-    joined = lookup_join(rows, contract_company(prepared), "contract_id", hot_rows)
+    joined = rows.join(contract_company(prepared), "contract_id", "left")
     return (
         joined.withColumn("_tiebreak", F.monotonically_increasing_id())
         .orderBy(

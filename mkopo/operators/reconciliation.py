@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mkopo.functions import as_double
-from mkopo.operators.skew import lookup_join
 from mkopo.schema import MONEY
 from mkopo.settings import Settings
 
@@ -47,7 +46,7 @@ def exclusion_reason(settings: Settings) -> Column:
 def payment_exclusions(payments: DataFrame, prepared: DataFrame, settings: Settings) -> DataFrame:
     """Every payment row that never reaches the ledger, with its reason; repeats kept."""
     rows = payments.select("contract_id", "pay_month_text", "total_paid", "month")
-    joined = lookup_join(rows, _contract_facts(prepared), "contract_id", settings.hot_key_rows)
+    joined = rows.join(_contract_facts(prepared), "contract_id", "left")
     return (
         joined.withColumn("reason", exclusion_reason(settings))
         .filter(F.col("reason") != F.lit("in_ledger"))

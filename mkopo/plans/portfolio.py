@@ -152,7 +152,7 @@ class Portfolio:
         return cleaning.contracts_cleaned(self.contracts, self.payments)
 
     def payments_cleaned(self) -> DataFrame:
-        return cleaning.payments_cleaned(self.payments, self.contracts, self.settings.hot_key_rows)
+        return cleaning.payments_cleaned(self.payments, self.contracts)
 
     def duplicate_contract_ids(self) -> DataFrame:
         return cleaning.duplicate_contract_ids(self.contracts_raw)

@@ -30,8 +30,6 @@ class Settings:
     annual_discount_rate: rate used to value the projection.
     write_off_min_missed: consecutive missed months that make a contract written off.
     sensitivity_rates: annual rates of the valuation sensitivity report.
-    hot_key_rows: a join key with at least this many rows on the large side is
-        routed through a broadcast instead of a single shuffle partition.
     """
 
     financed_type: str = "FINANCED"
@@ -43,7 +41,6 @@ class Settings:
     annual_discount_rate: float = 0.15
     write_off_min_missed: int = 5
     sensitivity_rates: tuple[float, ...] = (0.0, 0.05, 0.10, 0.15, 0.20, 0.25)
-    hot_key_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.projection_start.day != 1:

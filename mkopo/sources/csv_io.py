@@ -9,6 +9,7 @@ line break stays inside its field.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,20 +35,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str], with_order=None) -> DataFrame:
     """Every column as text, named by the header; unreadable input fails the job.
 
+    Each path is bound by its own header, and paths are united by column name, with
+    nulls where one lacks a column. Files of one folder must have the same header; one
+    that differs fails the job, rather than being read by position.
+
     with_order, when given, is called with the raw DataFrame and returns the
     stored-order column to attach before the text columns are decoded.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    parts = [_read_path(spark, path, with_order) for path in paths]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _read_path(spark: SparkSession, path: str, with_order) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
+        .csv(path)
     )
     extra = [] if with_order is None else [with_order(raw)]
     cols = [

@@ -59,7 +59,6 @@ def streaming_payments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         contracts,
         f"{folder}/payments_cleaned",
         f"{folder}/checkpoint",
-        book.settings.hot_key_rows,
     )
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mkopo.operators.cleaning import prepare_payments
-from mkopo.operators.skew import lookup_join
 from mkopo.schema import MONEY, PAYMENTS_SCHEMA
 from mkopo.sources.readers import conform
 
@@ -106,7 +105,6 @@ def ingest_cleaned_payments(
     contracts: DataFrame,
     table_path: str,
     checkpoint: str,
-    hot_rows: int,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append the cleaned form of every streamed payment row to a table; return the table.
@@ -123,7 +121,7 @@ def ingest_cleaned_payments(
             F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY)).cast("double").alias("total_paid"),
             "month",
         )
-        cleaned = lookup_join(rows, owners, "contract_id", hot_rows).select(
+        cleaned = rows.join(owners, "contract_id", "left").select(
             "contract_id",
             "pay_month",
             "total_paid",

@@ -17,7 +17,7 @@ from mkopo.plans.reports import (
 )
 from mkopo.schema import CONTRACTS_SCHEMA, MissingColumnsError
 from mkopo.sources.csv_io import read_csv_typed, write_csv
-from mkopo.sources.readers import SOURCE_ORDER, read_contracts
+from mkopo.sources.readers import SOURCE_ORDER, read_contracts, read_payments
 from mkopo.sources.store import TableStore
 
 
@@ -160,3 +160,13 @@ def test_new_file_under_the_same_path_starts_a_new_run(spark, folder, scratch_di
         versions.append((TableStore(spark, f"{scratch_dir}/out").latest(table[0])["version"], total()))
     assert versions[0] == versions[1]
     assert versions[2][1] > versions[0][1]
+
+
+def test_csv_paths_are_bound_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("contract_id,pay_month,total_paid\n1,2024-01-31,5\n")
+    (tmp_path / "b.csv").write_text("total_paid,contract_id,pay_month\n7,2,2024-02-29\n")
+    paths = [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
+    rows = read_payments(spark, paths, "csv").orderBy("contract_id").collect()
+    assert [(r.contract_id, r.pay_month, float(r.total_paid)) for r in rows] == [(1, "2024-01-31", 5.0), (2, "2024-02-29", 7.0)]
+    with pytest.raises(Exception, match="(?i)header"):
+        read_payments(spark, str(tmp_path), "csv").collect()

@@ -68,10 +68,10 @@ def test_ingest_exactly_once(spark, landed):
     src = land(root, "ingest_src", [0, 1, 2])
     state = f"{root}/ingest_state"
     book = jobs.portfolio(spark, folder)
-    ingest_cleaned_payments(spark, src, book.contracts, f"{state}/table", f"{state}/ckpt", 1000, 1)
+    ingest_cleaned_payments(spark, src, book.contracts, f"{state}/table", f"{state}/ckpt", 1)
     land(root, "ingest_src", [3])
-    ingest_cleaned_payments(spark, src, book.contracts, f"{state}/table", f"{state}/ckpt", 1000, 1)
-    table = ingest_cleaned_payments(spark, src, book.contracts, f"{state}/table", f"{state}/ckpt", 1000, 1)
+    ingest_cleaned_payments(spark, src, book.contracts, f"{state}/table", f"{state}/ckpt", 1)
+    table = ingest_cleaned_payments(spark, src, book.contracts, f"{state}/table", f"{state}/ckpt", 1)
     assert same(table, book.payments_cleaned())
 
 
