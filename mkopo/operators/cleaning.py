@@ -213,13 +213,18 @@ _MONEY_OUT = {"down_payment_usd", "daily_payment_amount_usd", "contract_value_us
 
 
 def contracts_cleaned(prepared: DataFrame, payments: DataFrame) -> DataFrame:
-    """The cleaned contracts report: one row per contract, deposit filled, money as DOUBLE."""
+    """The cleaned contracts report: one row per contract, deposit filled, money as DOUBLE.
+
+    Columns of the export that the report does not declare follow unchanged.
+    """
     filled = prepared.withColumn(
         "down_payment_usd", F.coalesce(F.col("down_payment_usd"), F.lit(0).cast(MONEY))
     )
     out = with_lifetime_paid(filled, payments)
+    extra = [F.col(f"`{c}`") for c in out.columns if c not in CLEANED_CONTRACT_COLUMNS]
     return out.select(
-        *[as_double(c).alias(c) if c in _MONEY_OUT else F.col(c) for c in CLEANED_CONTRACT_COLUMNS]
+        *[as_double(c).alias(c) if c in _MONEY_OUT else F.col(c) for c in CLEANED_CONTRACT_COLUMNS],
+        *extra,
     )
 
 

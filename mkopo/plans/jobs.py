@@ -83,7 +83,6 @@ portfolio_value = _report("portfolio_value")
 projection_by_company = _report("projection_by_company")
 portfolio_value_by_company = _report("portfolio_value_by_company")
 discount_rate_sensitivity = _report("discount_rate_sensitivity")
-payment_exclusions = _report("payment_exclusions")
 payment_reconciliation = _report("payment_reconciliation")
 
 
@@ -111,6 +110,16 @@ def late_payment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact(base.collection_rate(), after.collection_rate())
 
 
+def payment_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the payments that never reach the ledger to a quarantine table, each with its reason; return the table."""
+    from mkopo.plans.folders import job_folder
+    from mkopo.sources.store import TableStore
+
+    store = TableStore(spark, job_folder(spark, "payment_exclusions", data_dir))
+    store.write("Payment_Exclusions", portfolio(spark, data_dir).payment_exclusions())
+    return store.read("Payment_Exclusions")
+
+
 # ---- whole runs ---------------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mkopo.plans.actuals_store import ActualsStore
 from mkopo.plans import jobs
+from mkopo.plans.portfolio import Portfolio
 from mkopo.plans.reports import (
     COHORT_TABLES,
     PORTFOLIO_TABLES,
@@ -170,3 +171,11 @@ def test_csv_paths_are_bound_by_their_own_headers(spark, tmp_path):
     assert [(r.contract_id, r.pay_month, float(r.total_paid)) for r in rows] == [(1, "2024-01-31", 5.0), (2, "2024-02-29", 7.0)]
     with pytest.raises(Exception, match="(?i)header"):
         read_payments(spark, str(tmp_path), "csv").collect()
+
+
+def test_undeclared_contract_columns_reach_the_cleaned_table(spark, data_root):
+    book = jobs.portfolio(spark, f"{data_root}/sf0.001")
+    extended = Portfolio(book.contracts_raw.withColumn("branch", F.lit("north")), book.payments_raw)
+    cleaned = extended.contracts_cleaned()
+    assert cleaned.columns == [*book.contracts_cleaned().columns, "branch"]
+    assert cleaned.where("branch = 'north'").count() == book.contracts_cleaned().count()
