@@ -36,7 +36,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, and one row of each id."""
     keyed = docs.withColumn("__key", F.coalesce("doc_id", F.xxhash64("text")))
-    groups = similar_documents(keyed, id="__key")
+    groups = similar_documents(keyed, id="__key", count_links=False)
     chosen = groups.where("component_id = __key").select("__key")
     kept = keyed.join(chosen.hint("shuffle_hash"), "__key", "left_semi")
     return kept.selectExpr("*", "row_number() over (partition by __key order by text) as __copy").where("__copy = 1").select(docs.columns)

@@ -26,6 +26,9 @@ TOKEN_BITS = 48
 BLOCK_SETS = 1 << 15
 #: Tokens that a task joins at once, about.
 TASK_TOKENS = 1 << 20
+#: Sets stand in several groups; these kinds of sets meet in just one of them. A kind is twice the side, 0 in
+#: a block by itself and 1 or 2 in a pair of blocks, and 1 more if the set is of the group's own size class.
+MEETS = np.array([[(a % 2 or b % 2) and (a // 2 == b // 2 == 0 or a // 2 != b // 2) for b in range(6)] for a in range(6)], dtype=bool)
 
 
 def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +55,13 @@ def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return (packed >> np.uint64(TOKEN_BITS)).astype(np.int64), packed & np.uint64((1 << TOKEN_BITS) - 1)
 
 
+def _whole(owner: np.ndarray, token: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each document's set of shingles."""
+    total = np.zeros(n, dtype=np.uint64)
+    np.add.at(total, owner, mix(token))
+    return mix(total + np.bincount(owner, minlength=n).astype(np.uint64)).view(np.int64)
+
+
 def _counted(token: np.ndarray, percent: int) -> np.ndarray:
     """Whether a shingle is one of those whose documents are counted: two and a half times as many as a prefix has."""
     return (token & np.uint64(255)).astype(np.int64) * 100 < 256 * 2.5 * (100 - percent)
@@ -180,32 +190,44 @@ def _candidates(signatures: DataFrame) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", "a").mapInArrow(link, "a long, b long").where("a <> b").distinct()
 
 
-def _joined(percent: int):
+def _joined(percent: int, count: bool):
     def join(sets: pa.Table) -> pa.Table:
-        """Links within each block of one task's share."""
-        sets = sets.combine_chunks().sort_by("block")
-        block, ids = sets.column("block").to_numpy(), sets.column("id").to_numpy()
+        """Links (a, b) within each block of one task's share, and rows (whole, n) with the documents that a set links to there."""
+        sets = sets.combine_chunks().sort_by([("block", "ascending"), ("whole", "ascending")])
+        block, whole = sets.column("block").to_numpy(), sets.column("whole").to_numpy()
+        # rows that repeat both id and text
+        new = np.concatenate([[True], (block[1:] != block[:-1]) | (whole[1:] != whole[:-1])])
+        sets = sets.filter(pa.array(new)).combine_chunks()
+        block, whole, ids, copies, kind = (sets.column(c).to_numpy() for c in ("block", "whole", "id", "copies", "kind"))
         tokens = sets.column("tokens")
         cuts = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]])
-        links = []
+        links, n_links = [], np.zeros(len(block), dtype=np.int64)
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             if b - a > 1:
                 held = [np.frombuffer(tokens[i].as_buffer(), dtype=np.uint64) for i in range(a, b)]
-                links += [(ids[a + i], ids[a + j]) for i, j in SignatureTree(held).join(percent)]
+                found, n_links[a:b] = SignatureTree(held, copies[a:b], kind[a:b], MEETS).join(percent, count)
+                links += [(ids[a + i], ids[a + j]) for i, j in found]
         pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        linked = n_links > 0
+        n, m = len(pairs), int(linked.sum()) if count else 0
+        none = lambda k: pa.nulls(k, pa.int64())
+        values = (pairs[:, 0], pairs[:, 1]), (whole[linked][:m], n_links[linked][:m])
+        return pa.table([pa.concat_arrays([pa.array(x), none(m)]) for x in values[0]] + [pa.concat_arrays([none(n), pa.array(x)]) for x in values[1]], names=["a", "b", "whole", "n"])
 
     return join
 
 
-def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """Rows (id, n_shingles, component_id), one for each document.
+def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """Rows (id, n_shingles, component_id, n_links), one for each document.
 
     Two documents link if their distinct shingles of `width` words have at least `percent` percent
     of their union in common. `component_id` is the smallest id that links reach, its own
     included. Documents without words have no shingles and no links. Rows that repeat an id are
     one node, linked by any of their texts. Ids are whole numbers; a null id is in no group and
     has a null component.
+
+    `n_links` is the number of other rows with an id that the row's own text links to. It takes a
+    comparison of all pairs in a group; with `count_links` off, the column and this work are left out.
     """
 
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -214,9 +236,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
         def work(texts: Texts, _) -> dict:
             owner, token = shingles(texts, width)
             sizes = np.bincount(owner, minlength=len(texts))
-            total = np.zeros(len(texts), dtype=np.uint64)
-            np.add.at(total, owner, mix(token))
-            whole = mix(total + sizes.astype(np.uint64)).view(np.int64)
+            whole = _whole(owner, token, len(texts))
             chosen = _counted(token, percent)
             n_counted = np.bincount(owner[chosen], minlength=len(texts))
             # a prefix takes the others last, as they stand
@@ -261,38 +281,50 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     known = signatures.where("id is not null and n_shingles > 0")
 
     # copies link to the smallest id among them, which alone goes on
-    one = known.groupBy("whole").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), F.max("n_counted").alias("n_counted"), F.max("more").alias("more")).checkpoint()
+    one = known.groupBy("whole").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), F.max("n_counted").alias("n_counted"), F.max("more").alias("more"), F.count("*").alias("copies")).checkpoint()
     shared = to_count.repartition("range").sortWithinPartitions("range")
     shared = shared.mapInArrow(_share_counts(ranges), "part long, sets array<bigint>, sizes array<int>, tokens array<bigint>")
     by_part = one.select(F.pmod("whole", F.lit(ranges)).cast("long").alias("part"), "whole", "n", "n_counted", "more").groupBy("part")
     keyed = by_part.cogroup(shared.groupBy("part")).applyInArrow(_linking_keys(percent), "id long, keys array<bigint>")
     cohorts = connected_components(_candidates(keyed)).select(F.col("id").alias("whole"), F.col("component").alias("cohort"))
-    firsts = one.select("whole", "first", "n").join(cohorts, "whole").checkpoint()
+    firsts = one.select("whole", "first", "n", "copies").join(cohorts, "whole").checkpoint()
     copies = known.select("id", "whole").join(one.select("whole", "first"), "whole").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
     # sizes of similar sets are at most one class apart; a set meets its own class and the one below
     step = math.log(100 / percent) + 1e-6
     class_of = F.floor(F.log(F.col("n").cast("double")) / F.lit(step)).cast("int")
-    firsts = firsts.withColumn("class", F.explode(F.array(class_of, class_of - 1)))
-    sizes = firsts.groupBy("cohort", "class").agg(F.count("*").alias("sets")).where("sets > 1")
+    firsts = firsts.withColumn("class_of", class_of).withColumn("class", F.explode(F.array("class_of", F.col("class_of") - 1)))
+    is_own = (F.col("class") == F.col("class_of")).cast("long")
+    # sets of the class above alone meet in their own group
+    sizes = firsts.groupBy("cohort", "class").agg(F.count("*").alias("sets"), F.max(is_own).alias("any_own")).where("sets > 1 and any_own = 1").drop("any_own")
     blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("whole"), F.col("blocks")).cast("int")
     to_join = firsts.join(sizes, ["cohort", "class"]).withColumn("blocks", blocks).withColumn("own", own)
     to_join = to_join.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    to_join = to_join.select(F.col("first").alias("id"), "whole", "n", F.xxhash64("cohort", "class", F.least("own", "other"), F.greatest("own", "other")).alias("block")).checkpoint()
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    to_join = to_join.select(F.col("first").alias("id"), "whole", "n", "copies", (2 * side + is_own).alias("kind"), F.xxhash64("cohort", "class", F.least("own", "other"), F.greatest("own", "other")).alias("block")).checkpoint()
     shares = 1 + (to_join.agg(F.sum("n")).first()[0] or 0) // TASK_TOKENS
 
     def compute_sets():
         def work(texts: Texts, _) -> dict:
             owner, token = shingles(texts, width)
             ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-            return {"tokens": pa.array([token[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())}
+            return {"own": _whole(owner, token, len(texts)), "tokens": pa.array([token[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())}
 
         return work
 
-    wanted = to_join.groupBy("id").agg(F.collect_list("block").alias("blocks"))
+    wanted = to_join.groupBy("id").agg(F.collect_list(F.struct("block", "whole", "copies", "kind")).alias("places"))
     texts = source.join(wanted.hint("shuffle_hash"), "id")
-    sets = map_texts(texts, "text", compute_sets, "tokens binary", ["id", "blocks"]).withColumn("block", F.explode("blocks")).drop("blocks")
-    links = sets.groupBy(F.pmod("block", F.lit(shares)).alias("share")).applyInArrow(_joined(percent), "a long, b long")
-    components = connected_components(links.unionByName(copies))
-    found = signatures.join(components, "id", "left")
-    return found.select(F.col("id").alias(id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    sets = map_texts(texts, "text", compute_sets, "own long, tokens binary", ["id", "places"])
+    # an id may have several texts
+    places = F.explode(F.filter("places", lambda p: p["whole"] == F.col("own")))
+    sets = sets.withColumn("place", places).select("id", "place.*", "tokens")
+    joined = sets.groupBy(F.pmod("block", F.lit(shares)).alias("share")).applyInArrow(_joined(percent, count_links), "a long, b long, whole long, n long").checkpoint()
+    components = connected_components(joined.where("a is not null").select("a", "b").unionByName(copies))
+    found = signatures.select("id", "n_shingles", "whole").join(components, "id", "left")
+    columns = [F.col("id").alias(id), "n_shingles", F.coalesce("component", "id").alias("component_id")]
+    if count_links:
+        near = joined.where("whole is not null").groupBy("whole").agg(F.sum("n").alias("near"))
+        linked = one.select("whole", "copies").join(near, "whole", "left").select("whole", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("links")).where("links > 0")
+        found = found.join(linked, "whole", "left")
+        columns.append(F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"))
+    return found.select(*columns)

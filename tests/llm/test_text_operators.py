@@ -159,14 +159,16 @@ def test_similarity_join(spark, monkeypatch, width, percent, block):
     for i, text in rows:
         w = words(lower(text))
         sets.append({tuple(w[k : k + width]) for k in range(max(len(w) - width, 0) + 1)} if w else set())
-    group = list(range(len(rows)))
+    group, n_links = list(range(len(rows))), [0] * len(rows)
     for i in range(len(rows)):
         for j in range(i):
             if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                n_links[i] += 1
+                n_links[j] += 1
                 a, b = sorted((group[i], group[j]))
                 group = [a if g == b else g for g in group]
     found = similar_documents(spark.createDataFrame(rows, SCHEMA), width=width, percent=percent).collect()
-    assert sorted(map(tuple, found)) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
+    assert sorted(map(tuple, found)) == [(i, len(s), g, n) for i, (s, g, n) in enumerate(zip(sets, group, n_links))]
 
 
 def test_repeated_passages(spark):
