@@ -171,6 +171,14 @@ def test_similarity_join(spark, monkeypatch, width, percent, block):
     assert sorted(map(tuple, found)) == [(i, len(s), g, n) for i, (s, g, n) in enumerate(zip(sets, group, n_links))]
 
 
+def test_similarity_join_with_repeated_ids(spark):
+    near = [" ".join(f"w{i}" for i in range(k, k + 60)) for k in range(3)]
+    rows = [(1, near[0]), (1, ""), (1, None), (2, near[1]), (2, near[1]), (3, near[2]), (3, "other"), (4, "alone"), (None, near[0])]
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA), width=3, percent=90).collect()
+    expected = [(1, 58, 1, 3), (1, 0, 1, 0), (1, 0, 1, 0), (2, 58, 1, 3), (2, 58, 1, 3), (3, 58, 1, 3), (3, 1, 1, 0), (4, 1, 4, 0), (None, 58, None, 0)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_repeated_passages(spark):
     random.seed(6)
     make = lambda n: "".join(random.choices("abcdé fg\n", k=n))
