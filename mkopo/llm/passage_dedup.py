@@ -22,6 +22,8 @@ from mkopo.llm.texts import SegmentHash, Texts, map_texts, mix
 TRIGGER_SHARE = 0.64
 #: Bytes of passages that a task compares at once, about.
 TASK_BYTES = 4 << 20
+#: Bytes of passages with one key above which their strings are dealt out one by one.
+HOT_BYTES = 1 << 18
 
 
 def trigger_of(texts: Texts, span: int) -> np.ndarray:
@@ -115,6 +117,33 @@ def _repeats(length: int):
     return find
 
 
+def _strings(length: int):
+    def work(texts: Texts, part: pa.RecordBatch) -> dict:
+        """Every string of the listed stretches, in the form of stretches; of those alike in this slice, one goes on."""
+        lists = part.column("places")
+        owner = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+        start, end = (lists.flatten().field(k).to_numpy() for k in range(2))
+        n = end - start - length + 1
+        owner, first = np.repeat(owner, n), np.cumsum(n) - n
+        start = np.arange(len(owner)) + np.repeat(start - first, n)
+        at = texts.offsets[owner] + start
+        # a row that is repeated has each of its strings once
+        at, one = np.unique(at, return_index=True)
+        owner, start = owner[one], start[one]
+        key = SegmentHash(texts.data)(at, at + length)
+        _, sent, alike, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+        twice = count[alike] > 1
+        # neighbours that are found twice are one stretch
+        known = np.flatnonzero(twice)
+        new = np.concatenate([[True], (np.diff(known) > 1) | (np.diff(at[known]) > 1) | (np.diff(owner[known]) > 0)])[: len(known)]
+        from_, to = known[new], known[np.append(np.flatnonzero(new)[1:], len(known))[: new.sum()] - 1]
+        rows = np.concatenate([sent, from_])
+        key = np.concatenate([key[sent], mix(at[from_].astype(np.uint64) + key[from_])]).view(np.int64)
+        return {"row": owner[rows], "start": start[rows], "end": np.concatenate([start[sent], start[to]]) + length, "key": key, "whole": key, "known": np.concatenate([twice[sent], np.ones(len(from_), bool)])}
+
+    return work
+
+
 def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200, carry: list[str] | None = None) -> DataFrame:
     """Adds `kept` (binary), `n_bytes`, `n_removed` and `n_spans` to each document.
 
@@ -149,6 +178,10 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     ordered = stretches.repartition("key").sortWithinPartitions("key", "whole")
     judged = ordered.mapInArrow(_compare, "uid long, start long, end long, key long, known boolean").checkpoint()
     open_ = judged.where("not known").select("uid", "start", "end", "key").distinct()
+    # no more keys than the bytes of all passages have room for
+    hot = open_.groupBy("key").agg(F.sum(F.col("end") - F.col("start")).alias("bytes")).where(F.col("bytes") > HOT_BYTES).select("key").checkpoint()
+    common = open_.join(F.broadcast(hot), "key", "left_semi")
+    open_ = open_.join(F.broadcast(hot), "key", "left_anti")
     shares = 1 + (open_.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // TASK_BYTES
 
     def compute_passages():
@@ -161,13 +194,18 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
 
         return work
 
-    places = open_.groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
-    # reads the columns that the last pass reads, so that both use one shuffle of the texts
-    placed = keyed.join(places.hint("shuffle_hash"), "__uid")
-    passages = map_texts(placed, text, compute_passages, "start long, key long, passage binary", ["__uid", "places"], beside=carry)
+    def placed(stretches: DataFrame) -> DataFrame:
+        places = stretches.groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
+        return keyed.join(places.hint("shuffle_hash"), "__uid")
+
+    # reads the columns that the last pass reads, so that all use one shuffle of the texts
+    passages = map_texts(placed(open_), text, compute_passages, "start long, key long, passage binary", ["__uid", "places"], beside=carry)
     passages = passages.drop("places").withColumnRenamed("__uid", "uid").dropDuplicates(["uid", "start"])
     found = passages.groupBy(F.pmod("key", F.lit(shares))).applyInArrow(_repeats(length), "uid long, start long, end long")
-    covered = judged.where("known").select("uid", "start", "end").unionByName(found)
+    # a passage that very many documents share gives its edges one key: there, strings are spread by their own hashes
+    strings = map_texts(placed(common), text, lambda: _strings(length), fields, ["__uid", "places"], beside=carry).drop("places").withColumnRenamed("__uid", "uid")
+    strings = strings.repartition("key").sortWithinPartitions("key", "whole").mapInArrow(_compare, "uid long, start long, end long, key long, known boolean")
+    covered = judged.where("known").unionByName(strings.where("known")).select("uid", "start", "end").unionByName(found)
     covered = covered.groupBy(F.col("uid").alias("__uid")).agg(F.collect_set(F.struct("start", "end")).alias("__covered"))
 
     def compute():

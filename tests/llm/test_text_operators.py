@@ -179,7 +179,9 @@ def test_similarity_join_with_repeated_ids(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("hot_bytes", [1 << 18, 100, 0])
+def test_repeated_passages(spark, monkeypatch, hot_bytes):
+    monkeypatch.setattr("mkopo.llm.passage_dedup.HOT_BYTES", hot_bytes)
     random.seed(6)
     make = lambda n: "".join(random.choices("abcdé fg\n", k=n))
     shared = [make(random.choice([20, 40, 90])) for _ in range(20)]
@@ -202,6 +204,28 @@ def test_repeated_passages(spark):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
 
 
+def test_edges_of_a_common_passage_are_not_compared_in_one_task(spark, monkeypatch):
+    from mkopo.llm import passage_dedup
+
+    random.seed(7)
+    make = lambda n: "".join(random.choices("abcdefgh", k=n))
+    licence = make(400)
+    rows = [(i, make(250) + licence + make(250)) for i in range(300)]
+
+    def limited(length):
+        def find(rows):
+            assert sum(map(len, rows.column("passage").to_pylist())) < 20_000
+            return repeats(length)(rows)
+
+        return find
+
+    repeats = passage_dedup._repeats
+    monkeypatch.setattr(passage_dedup, "_repeats", limited)
+    monkeypatch.setattr(passage_dedup, "HOT_BYTES", 10_000, raising=False)
+    found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(400 <= r.n_removed < 410 and r.n_spans == 1 for r in found) and len(found) == 300
+
+
 def test_shards_are_even_and_hold_copies_together(spark):
     rows = [(i, "same" if i % 3 == 0 else f"pair {i // 2}" if i % 3 == 1 else None if i < 9 else str(i)) for i in range(600)]
     found = shard_documents(spark.createDataFrame(rows, SCHEMA), shards=4).toPandas()
