@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 #: (verdict, host, start of the path)
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/"))
-#: Words in the host names of sites that sell, gamble or track; they label URLs where nobody has.
-UNWANTED_WORDS = ("ads", "bet", "bets", "casino", "pills", "poker", "spam", "viagra")
+#: Words in the host names of sites with pornography, gambling, dubious loans and drugs, pirated software, advertisements or spam; they label URLs where nobody has.
+UNWANTED_WORDS = (
+    *("adult", "adults", "cams", "escort", "escorts", "erotic", "hentai", "milf", "nsfw", "nude", "nudes", "porn", "porno", "sex", "sexy", "xxx"),
+    *("bet", "bets", "betting", "bingo", "blackjack", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "roulette", "slots"),
+    *("loan", "loans", "payday", "cialis", "pharma", "pills", "viagra"),
+    *("crack", "cracks", "keygen", "malware", "phishing", "torrent", "torrents", "warez"),
+    *("ad", "ads", "adserver", "banner", "banners", "clickbait", "popup", "popups", "spam", "tracker", "tracking"),
+)
 #: Labelled URLs that the model is trained on at most.
 SAMPLE_ROWS = 20_000
 FEATURES = ("length", "host_length", "host_labels", "hyphens", "depth", "digit_ratio", "entropy", "parameters", "suffix_share", "suffix_blocked")

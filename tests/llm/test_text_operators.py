@@ -22,7 +22,7 @@ from mkopo.llm.quality import judge, quality_weights
 from mkopo.llm.secret_scan import RULES, find_secrets
 from mkopo.llm.sharding import shard_documents
 from mkopo.llm.texts import Texts
-from mkopo.llm.url_filter import UrlModel, filter_urls
+from mkopo.llm.url_filter import UrlModel, filter_urls, labelled_by_words
 
 SPACES = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string"
@@ -285,6 +285,15 @@ def test_url_rules_and_model(spark):
     assert found[903][2:5] == found[904][2:5] == ("", "", None)
 
 
+def test_unwanted_hosts_without_a_rule_are_blocked(spark):
+    # made-up hosts, of which no rule names any
+    kinds = ["adult-x", "porn-tube", "casino-win", "payday-loans", "spam-farm"]
+    rows = [(i, f"http://{'blog.' + kinds[i // 2 % 5] if i % 2 else 'www.gardens'}.example.org/a/{i}") for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    found = filter_urls(pages, UrlModel(labelled_by_words(pages))).collect()
+    assert all(r.rule is None and (r.verdict == "block") == (r.page_id % 2 == 1) for r in found)
+
+
 def test_empty_tables(spark, tokenizer):
     docs = spark.createDataFrame([], SCHEMA)
     for run in (find_secrets, find_personal_data, drop_repeated_lines, similar_documents, remove_repeated_passages, shard_documents):
