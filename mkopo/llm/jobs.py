@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mkopo.llm import decontaminate, line_dedup, ngram_join, packing, passage_dedup, personal_data, quality, secret_scan, sharding, url_filter
+from mkopo.llm import decontaminate, line_dedup, mixing, ngram_join, packing, passage_dedup, personal_data, quality, secret_scan, sharding, url_filter
 from mkopo.plans.folders import shared_folder
 
 
@@ -97,3 +97,10 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands elsewhere too, in passages of 200 bytes or more, and a digest of what doesn't."""
     kept = passage_dedup.remove_repeated_passages(read(spark, folder, "documents"), carry=["doc_id"])
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that gives its sources their weights and prefers good documents."""
+    documents = read(spark, folder, "documents")
+    judged = quality.judge(documents, quality.quality_weights(documents, read(spark, folder, "labels")), carry=["doc_id", "source"])
+    return mixing.mix_sources(judged, "n_words", F.exp("log_ratio"))
