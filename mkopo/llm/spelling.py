@@ -129,7 +129,7 @@ def near_words(words: DataFrame, min_letters: int) -> DataFrame:
     blocks = max(1, words.count() * 4 // BLOCK_ROWS)
     schema = "word string, n long, near string, near_n long"
     pairs = gaps.select("word", "n", "size", "key", F.pmod("key", F.lit(blocks)).alias("block")).groupBy("block").applyInArrow(_join_block, schema).distinct()
-    return pairs.unionByName(pairs.selectExpr("near as word", "near_n as n", "word as near", "n as near_n"))
+    return pairs.selectExpr("inline(array(struct(word, n, near, near_n), struct(near as word, near_n as n, word as near, n as near_n)))")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
