@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,13 +102,14 @@ def cash_flow(prepared: DataFrame, book: DataFrame) -> DataFrame:
     )
 
 
-def projection_rows(prepared: DataFrame, settings: Settings) -> DataFrame:
+def projection_rows(prepared: DataFrame, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
     """Contract x projection month for every contract active in that month.
 
     Active means registration_date <= month start <= registration_date + tenor days.
     The months a contract covers are a contiguous index range computed per row and
     generated in place, so there is no join with the calendar at all. The amount
-    assumes full collection: daily amount x days in the month, unrounded.
+    assumes full collection: daily amount x days in the month, unrounded. Columns of the
+    contract named in carry stay on each row.
     """
     start = F.lit(settings.projection_start)
     reg = F.col("registration_date")
@@ -121,6 +124,7 @@ def projection_rows(prepared: DataFrame, settings: Settings) -> DataFrame:
         "contract_id",
         "company",
         "daily_payment_amount_usd",
+        *carry,
         F.explode(F.sequence(lo, hi)).alias("_i"),
     ).withColumn("month", F.add_months(start, F.col("_i")))
     return months.select(
@@ -128,6 +132,7 @@ def projection_rows(prepared: DataFrame, settings: Settings) -> DataFrame:
         "contract_id",
         "company",
         (F.col("daily_payment_amount_usd") * days_in_month("month")).alias("expected_payment"),
+        *carry,
     )
 
 
@@ -214,3 +219,44 @@ def discount_rate_sensitivity(monthly: DataFrame, settings: Settings) -> DataFra
         ]
     )
     return rows.agg(pairs.alias("_pairs")).select(F.inline("_pairs"))
+
+
+def paid_shares(streaks: DataFrame, cutoff: Column) -> DataFrame:
+    """Paid share of the instalments per company and the bucket that the contract was in the month before.
+
+    Null when nothing was due.
+    """
+    by_month = Window.partitionBy("contract_id").orderBy("month")
+    rows = (
+        streaks.filter(F.col("month") <= cutoff)
+        .withColumn("_bucket", F.lag("PAR_bucket").over(by_month))
+        .withColumn("_before", F.lag("month").over(by_month))
+        .filter(F.col("company").isNotNull() & (F.col("_before") == F.add_months(F.col("month"), -1)))
+    )
+    return rows.groupBy("company", F.col("_bucket").alias("PAR_bucket")).agg(
+        F.try_divide(as_double(_sum0("total_paid")), as_double(_sum0("expected_payment"))).alias("paid_share")
+    )
+
+
+def risk_adjusted_valuation(
+    prepared: DataFrame, status: DataFrame, shares: DataFrame, settings: Settings
+) -> DataFrame:
+    """Each company's 12-month value in full, and with instalments scaled by what contracts in the same bucket pay.
+
+    status gives the current bucket of each contract (Current without one) and shares the paid share of
+    company and bucket (1 without one). The full value rounds each month's total to cents, the adjusted value doesn't.
+    """
+    buckets = status.select("contract_id", "PAR_bucket")
+    contracts = prepared.filter(F.col("company").isNotNull()).join(buckets, "contract_id", "left")
+    rows = projection_rows(contracts.fillna("Current", ["PAR_bucket"]), settings, carry=["PAR_bucket"])
+    months = rows.groupBy("company", "PAR_bucket", "month").agg(F.sum("expected_payment").alias("expected_payment"))
+    scaled = as_double(F.coalesce("expected_payment", F.lit(0))) * F.coalesce("paid_share", F.lit(1.0))
+    totals = (
+        months.join(shares, ["company", "PAR_bucket"], "left")
+        .groupBy("company", "month")
+        .agg(as_double(round_cents(F.sum("expected_payment"))).alias("full"), F.sum(scaled).alias("adjusted"))
+    )
+    factor = discount_factor(F.col("_position"), settings.annual_discount_rate)
+    return with_positions(totals, by=["company"]).groupBy("company").agg(
+        F.sum(F.col("full") * factor).alias("full_value"), F.sum(F.col("adjusted") * factor).alias("adjusted_value")
+    )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mkopo.functions import (
     as_double,
@@ -18,6 +21,8 @@ from mkopo.sources.readers import SOURCE_ORDER, drop_source_order
 
 CONTRACT_DATE_COLUMNS = ("registration_month", "registration_date")
 PAYMENT_DATE_COLUMNS = ("pay_month",)
+# Columns of prepared and cleaned payments; the others of a payments export are undeclared.
+PREPARED_PAYMENT_COLUMNS = ("contract_id", "pay_month_text", "pay_month", "total_paid", "month", "company", "pay_month_only")
 
 
 def rename_key(contracts: DataFrame) -> DataFrame:
@@ -72,12 +77,28 @@ def coerce_dates(contracts_raw: DataFrame, payments_raw: DataFrame) -> DataFrame
     )
 
 
+def undeclared_columns(df: DataFrame, declared: Iterable[str]) -> list[Column]:
+    """The columns of an export that the library doesn't declare, under their own names.
+
+    Text columns named like a date or month are parsed as dates, all others stay as they
+    are. A column with the name of one that the reports derive gives way to it.
+    """
+    taken = {c.lower() for c in declared} | {SOURCE_ORDER}
+
+    def typed(field: T.StructField) -> Column:
+        dated = isinstance(field.dataType, T.StringType) and any(w in field.name.lower() for w in ("date", "month"))
+        column = F.col(f"`{field.name}`")
+        return (parse_iso_date(column) if dated else column).alias(field.name)
+
+    return [typed(f) for f in df.schema if f.name.lower() not in taken]
+
+
 def prepare_contracts(deduped: DataFrame, settings: Settings) -> DataFrame:
     """Typed contracts with their calendar, the base of every contract-level report.
 
     Date text is parsed (invalid text becomes null); every declared column that the
     input lacks is added as null, except contract_value_usd, which becomes 0. The
-    deposit keeps its nulls here; the cleaned report fills it.
+    deposit keeps its nulls here; the cleaned report fills it. Undeclared columns are kept.
     """
     cols = []
     for field in CONTRACTS_SCHEMA.fields:
@@ -91,9 +112,8 @@ def prepare_contracts(deduped: DataFrame, settings: Settings) -> DataFrame:
         if name in CONTRACT_DATE_COLUMNS:
             c = parse_iso_date(c)
         cols.append(c.alias(name))
-    declared = {f.name for f in CONTRACTS_SCHEMA.fields} | {"contract_id", SOURCE_ORDER}
-    extra = [F.col(c) for c in deduped.columns if c not in declared]
-    typed = deduped.select(*cols, *extra)
+    declared = {f.name for f in CONTRACTS_SCHEMA.fields} | set(CLEANED_CONTRACT_COLUMNS)
+    typed = deduped.select(*cols, *undeclared_columns(deduped, declared))
     return with_calendar(typed, settings)
 
 
@@ -129,7 +149,7 @@ def contract_calendar(prepared: DataFrame) -> DataFrame:
 
 
 def prepare_payments(payments_raw: DataFrame) -> DataFrame:
-    """Payments with the stored month text, its parsed date and the calendar month."""
+    """Payments with the stored month text, its parsed date and the calendar month; undeclared columns are kept."""
     pay_month = parse_iso_date("pay_month")
     return drop_source_order(payments_raw).select(
         "contract_id",
@@ -137,6 +157,7 @@ def prepare_payments(payments_raw: DataFrame) -> DataFrame:
         pay_month.alias("pay_month"),
         "total_paid",
         month_start(pay_month).alias("month"),
+        *undeclared_columns(payments_raw, PREPARED_PAYMENT_COLUMNS),
     )
 
 
@@ -215,17 +236,16 @@ _MONEY_OUT = {"down_payment_usd", "daily_payment_amount_usd", "contract_value_us
 def contracts_cleaned(prepared: DataFrame, payments: DataFrame) -> DataFrame:
     """The cleaned contracts report: one row per contract, deposit filled, money as DOUBLE.
 
-    Columns of the export that the report does not declare follow unchanged.
+    Undeclared columns of the export stand between its own columns and the derived ones.
     """
     filled = prepared.withColumn(
         "down_payment_usd", F.coalesce(F.col("down_payment_usd"), F.lit(0).cast(MONEY))
     )
     out = with_lifetime_paid(filled, payments)
     extra = [F.col(f"`{c}`") for c in out.columns if c not in CLEANED_CONTRACT_COLUMNS]
-    return out.select(
-        *[as_double(c).alias(c) if c in _MONEY_OUT else F.col(c) for c in CLEANED_CONTRACT_COLUMNS],
-        *extra,
-    )
+    report = [as_double(c).alias(c) if c in _MONEY_OUT else F.col(c) for c in CLEANED_CONTRACT_COLUMNS]
+    derived = CLEANED_CONTRACT_COLUMNS.index("first_full_month")
+    return out.select(*report[:derived], *extra, *report[derived:])
 
 
 def contract_company(prepared: DataFrame) -> DataFrame:
@@ -237,13 +257,15 @@ def payments_cleaned(payments: DataFrame, prepared: DataFrame) -> DataFrame:
 
     Every row is kept; the company comes from the contract (null for orphans). The
     sort carries a unique tiebreaker so the range partitioner can split a key that
-    holds many rows.
+    holds many rows. Undeclared columns of the export follow its own ones.
     """
+    extra = [F.col(f"`{c}`") for c in payments.columns if c not in PREPARED_PAYMENT_COLUMNS]
     rows = payments.select(
         "contract_id",
         "pay_month",
         as_double(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("total_paid"),
         "month",
+        *extra,
     )
     joined = rows.join(contract_company(prepared), "contract_id", "left")
     return (
@@ -257,6 +279,7 @@ def payments_cleaned(payments: DataFrame, prepared: DataFrame) -> DataFrame:
             "contract_id",
             "pay_month",
             "total_paid",
+            *extra,
             "company",
             "month",
             F.col("month").alias("pay_month_only"),

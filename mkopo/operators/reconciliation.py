@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mkopo.functions import as_double
@@ -75,3 +75,39 @@ def payment_reconciliation(payments: DataFrame, prepared: DataFrame, settings: S
         .groupBy("reason")
         .agg(F.sum("_rows").cast("long").alias("row_count"), as_double(F.sum("_amount")).alias("amount"))
     )
+
+
+def _receipt_counts(payments: DataFrame, count: str) -> DataFrame:
+    """Rows per contract, month and exact amount; undated rows and rows without an amount are left out."""
+    known = payments.filter(F.col("month").isNotNull() & F.col("total_paid").isNotNull())
+    return known.groupBy("contract_id", "month", "total_paid").agg(F.count(F.lit(1)).alias(count))
+
+
+def resent_receipts(payments: DataFrame, late: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Receipts of a late delivery that had been delivered before, matched as multisets.
+
+    Receipts are alike when contract, month and amount are equal, and each earlier row accounts for
+    one late row. Receipts without a contract, such as those of a suspense account, can't be told apart and are left out.
+    """
+    both = _receipt_counts(payments, "delivered").join(_receipt_counts(late, "late"), ["contract_id", "month", "total_paid"])
+    resent = F.least("delivered", "late")
+    return both.join(prepared.select("contract_id"), "contract_id", "left_semi").select(
+        "contract_id",
+        "month",
+        "total_paid",
+        "delivered",
+        "late",
+        resent.alias("resent"),
+        as_double(resent * F.col("total_paid")).alias("resent_amount"),
+    )
+
+
+def without_resent(late: DataFrame, resent: DataFrame) -> DataFrame:
+    """The rows of a late delivery as stored, less the re-sent ones; of several alike, the first by their date text go."""
+    key = ["contract_id", "month", "total_paid"]
+    matched = late.join(resent.select(*key, "resent"), key, "left")
+    # only rows with a match are numbered: the rows of a suspense account have none
+    alike = F.row_number().over(Window.partitionBy(*key).orderBy("pay_month_text"))
+    again = matched.filter(F.col("resent").isNotNull()).withColumn("_row", alike).filter(F.col("_row") > F.col("resent"))
+    columns = ["contract_id", F.col("pay_month_text").alias("pay_month"), "total_paid"]
+    return matched.filter(F.col("resent").isNull()).select(*columns).unionByName(again.select(*columns))

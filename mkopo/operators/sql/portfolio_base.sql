@@ -125,4 +125,22 @@ proj AS (
 ),
 monthly_proj AS (
     SELECT month, round_even(sum(expected), 2) AS expected FROM proj GROUP BY month
+),
+arrears AS (
+    SELECT contract_id, company, consec, bucket FROM (
+        SELECT *, row_number() OVER (PARTITION BY contract_id ORDER BY month DESC) AS latest
+        FROM streak WHERE month <= (SELECT cut FROM cutoff)
+    ) WHERE latest = 1
+),
+tape AS (
+    SELECT c.*, c.daily * c.tenor AS owed, coalesce(r.paid, 0) AS paid,
+           CASE WHEN c.daily * c.tenor < coalesce(r.paid, 0) THEN 0 ELSE c.daily * c.tenor - coalesce(r.paid, 0) END AS left_to_pay
+    FROM c LEFT JOIN (SELECT contract_id, sum(raw) AS paid FROM receipts GROUP BY contract_id) r USING (contract_id)
+    WHERE c.contract_type = 'FINANCED'
+),
+balance AS (
+    SELECT *, greatest(
+        sum(coalesce(expected, 0)) OVER (PARTITION BY contract_id)
+        - sum(paid) OVER (PARTITION BY contract_id ORDER BY month ROWS UNBOUNDED PRECEDING), 0) AS bal
+    FROM streak WHERE company IS NOT NULL
 )

@@ -84,6 +84,11 @@ projection_by_company = _report("projection_by_company")
 portfolio_value_by_company = _report("portfolio_value_by_company")
 discount_rate_sensitivity = _report("discount_rate_sensitivity")
 payment_reconciliation = _report("payment_reconciliation")
+loan_tape = _report("loan_tape")
+receivables_rollforward = _report("receivables_rollforward")
+static_pool_losses = _report("static_pool_losses")
+expected_credit_loss = _report("expected_credit_loss")
+risk_adjusted_valuation = _report("risk_adjusted_valuation")
 
 
 def collection_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +125,36 @@ def payment_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("Payment_Exclusions")
 
 
+def resent_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the receipts that the late delivery sends again, and write the delivery without them as table Late_Payments_New."""
+    from mkopo.operators.cleaning import prepare_payments
+    from mkopo.operators.reconciliation import without_resent
+    from mkopo.plans.folders import job_folder
+    from mkopo.sources.store import TableStore
+
+    store = TableStore(spark, job_folder(spark, "resent_receipts", data_dir))
+    late = read_payments(spark, table_path(data_dir, "late_payments"))
+    store.write("Resent_Receipts", portfolio(spark, data_dir).resent_receipts(late))
+    resent = store.read("Resent_Receipts")
+    store.write("Late_Payments_New", without_resent(prepare_payments(late), resent))
+    return resent
+
+
+def default_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every financed contract, and write how well the score fits contracts left out of learning as table Default_Risk_Quality."""
+    from mkopo.operators import default_risk
+    from mkopo.plans.folders import job_folder
+    from mkopo.sources.store import TableStore
+
+    store = TableStore(spark, job_folder(spark, "default_risk_score", data_dir))
+    store.write("First_Payment_Outcomes", portfolio(spark, data_dir).first_payment_outcomes())
+    contracts = store.read("First_Payment_Outcomes")
+    chosen, left_out = default_risk.split(contracts)
+    model = default_risk.learn(chosen)
+    store.write("Default_Risk_Quality", default_risk.quality(default_risk.score(left_out, model)))
+    return default_risk.score(contracts, model)
+
+
 # ---- whole runs ---------------------------------------------------------------
 
 

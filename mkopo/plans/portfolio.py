@@ -14,10 +14,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from mkopo.operators import (
+    balances,
     cashflow,
     cleaning,
     cohorts,
     collections,
+    default_risk,
     delinquency,
     ledger,
     reconciliation,
@@ -114,6 +116,15 @@ class Portfolio:
     def projection(self) -> DataFrame:
         return cashflow.projection_rows(self.contracts, self.settings)
 
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """Financed contracts with what they owe, one row per month with receipts."""
+        return balances.with_receipts(self.contracts, self.payments, self.settings)
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        return balances.contract_balances(self.receipts)
+
     def par_cutoff(self) -> Column:
         return delinquency.last_payment_month(self.payments)
 
@@ -246,6 +257,9 @@ class Portfolio:
     def fpd_rate_by_product(self) -> DataFrame:
         return cohorts.fpd_rate_by_product(self.fpd)
 
+    def first_payment_outcomes(self) -> DataFrame:
+        return default_risk.known_outcomes(self.contracts, self.fpd, self.par_cutoff(), self.settings)
+
     # ---- cash flow and valuation ----------------------------------------------
 
     def disbursements(self) -> DataFrame:
@@ -283,11 +297,32 @@ class Portfolio:
     def discount_rate_sensitivity(self) -> DataFrame:
         return cashflow.discount_rate_sensitivity(self.monthly_projection(), self.settings)
 
+    def risk_adjusted_valuation(self) -> DataFrame:
+        shares = cashflow.paid_shares(self.streaks, self.par_cutoff())
+        return cashflow.risk_adjusted_valuation(self.contracts, self.contract_arrears_status(), shares, self.settings)
+
+    # ---- balances and losses --------------------------------------------------
+
+    def loan_tape(self) -> DataFrame:
+        return balances.loan_tape(self.balances, self.contract_arrears_status())
+
+    def receivables_rollforward(self) -> DataFrame:
+        return balances.receivables_rollforward(self.receipts)
+
+    def static_pool_losses(self) -> DataFrame:
+        return balances.static_pool_losses(self.streaks, self.balances, self.par_cutoff(), self.settings)
+
+    def expected_credit_loss(self) -> DataFrame:
+        return balances.expected_credit_loss(self.streaks, self.balances, self.par_cutoff(), self.settings)
+
     # ---- reconciliation -------------------------------------------------------
 
     def payment_exclusions(self) -> DataFrame:
         return reconciliation.payment_exclusions(self.payments, self.contracts, self.settings)
 
+    def resent_receipts(self, late_raw: DataFrame) -> DataFrame:
+        return reconciliation.resent_receipts(self.payments, cleaning.prepare_payments(late_raw), self.contracts)
+
     def payment_reconciliation(self) -> DataFrame:
         return reconciliation.payment_reconciliation(self.payments, self.contracts, self.settings)
 
