@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mkopo.functions import as_double
+from mkopo.functions import as_double, month_start, parse_iso_date
+from mkopo.operators.cleaning import rename_key
 from mkopo.schema import MONEY
 from mkopo.settings import Settings
+from mkopo.sources.readers import SOURCE_ORDER
+
+# Contract type of sales paid at once, which have no instalments.
+CASH_TYPE = "CASH"
 
 # Reasons in the order they are tested; the first that applies is the row's reason.
 REASONS = ("bad_month", "orphan", "no_company", "not_financed", "outside_schedule", "in_ledger")
@@ -111,3 +116,30 @@ def without_resent(late: DataFrame, resent: DataFrame) -> DataFrame:
     again = matched.filter(F.col("resent").isNotNull()).withColumn("_row", alike).filter(F.col("_row") > F.col("resent"))
     columns = ["contract_id", F.col("pay_month_text").alias("pay_month"), "total_paid"]
     return matched.filter(F.col("resent").isNull()).select(*columns).unionByName(again.select(*columns))
+
+
+def contract_exclusions(contracts_raw: DataFrame, settings: Settings) -> DataFrame:
+    """Contract rows that no collection report counts, as stored, each with the first reason that applies.
+
+    bad_id: the id is missing or unreadable; repeated_id: not the first row of its id;
+    unknown_type: neither financed nor cash; then, for financed rows, no_company, bad_date, bad_term
+    (no tenor, or one so negative that no month is due) and no_amount. The first row of an id comes from an
+    aggregate and a join that adaptive execution splits, so an id may fill a large part of the export.
+    """
+    rows = rename_key(contracts_raw)
+    first = rows.groupBy("contract_id").agg(F.min(SOURCE_ORDER).alias("_first"))
+    registered = parse_iso_date("registration_date")
+    ends = month_start(F.date_add(registered, F.col("contract_tenor_days")))
+    is_financed = F.col("contract_type") == F.lit(settings.financed_type)
+    reason = (
+        F.when(F.col("contract_id").isNull(), "bad_id")
+        .when(F.col(SOURCE_ORDER) != F.col("_first"), "repeated_id")
+        .when(~F.coalesce(F.col("contract_type").isin(settings.financed_type, CASH_TYPE), F.lit(False)), "unknown_type")
+        .when(is_financed & F.col("company").isNull(), "no_company")
+        .when(is_financed & registered.isNull(), "bad_date")
+        .when(is_financed & F.coalesce(ends < month_start(registered), F.lit(True)), "bad_term")
+        .when(is_financed & F.col("daily_payment_amount_usd").isNull(), "no_amount")
+    )
+    return rows.join(first, "contract_id", "left").withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "contract_id", "registration_date", "company", "contract_type", "contract_tenor_days", "daily_payment_amount_usd", "reason"
+    )

@@ -89,6 +89,10 @@ receivables_rollforward = _report("receivables_rollforward")
 static_pool_losses = _report("static_pool_losses")
 expected_credit_loss = _report("expected_credit_loss")
 risk_adjusted_valuation = _report("risk_adjusted_valuation")
+instalment_settlement = _report("instalment_settlement")
+peer_benchmark = _report("peer_benchmark")
+vintage_forecast = _report("vintage_forecast")
+projection_backtest = _report("projection_backtest")
 
 
 def collection_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +129,16 @@ def payment_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("Payment_Exclusions")
 
 
+def contract_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the contract rows that no collection report counts to a quarantine table, each with its reason; return the table."""
+    from mkopo.plans.folders import job_folder
+    from mkopo.sources.store import TableStore
+
+    store = TableStore(spark, job_folder(spark, "contract_exclusions", data_dir))
+    store.write("Contract_Exclusions", portfolio(spark, data_dir).contract_exclusions())
+    return store.read("Contract_Exclusions")
+
+
 def resent_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the receipts that the late delivery sends again, and write the delivery without them as table Late_Payments_New."""
     from mkopo.operators.cleaning import prepare_payments
@@ -195,6 +209,33 @@ def cashflow_valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "cashflow_valuation_report", CASHFLOW_TABLES)
 
 
+def acquisition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables of an acquisition assessment; return the company benchmark as committed."""
+    from mkopo.plans.folders import job_folder
+    from mkopo.plans.reports import ACQUISITION_TABLES, read_report
+
+    _run(spark, data_dir, "acquisition_report", ACQUISITION_TABLES)
+    return read_report(spark, job_folder(spark, "acquisition_report", data_dir), "Company_Benchmark")
+
+
+def standard_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write contracts with each name spelled one way and the eleven report tables over them; return the spellings."""
+    from mkopo.operators.names import with_standard_names
+    from mkopo.plans.folders import job_folder
+    from mkopo.plans.reports import PORTFOLIO_TABLES, run_reports
+    from mkopo.sources.store import TableStore
+
+    out = job_folder(spark, "standard_names_report", data_dir)
+    store = TableStore(spark, out)
+    book = portfolio(spark, data_dir)
+    store.write("Standard_Names", book.standard_names())
+    names = store.read("Standard_Names")
+    contracts = with_standard_names(book.deduped, names).withColumnRenamed("contract_id", "contractid")
+    store.write("Contracts_Standard_Names", contracts)
+    run_reports(spark, store.path("Contracts_Standard_Names"), table_path(data_dir, "payments"), out, PORTFOLIO_TABLES)
+    return names
+
+
 def late_payment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate all eleven tables over payments plus the late delivery.
 

@@ -9,11 +9,13 @@ lets them survive lost executors without recomputing the cleaning.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from mkopo.operators import (
+    acquisition,
     balances,
     cashflow,
     cleaning,
@@ -21,9 +23,12 @@ from mkopo.operators import (
     collections,
     default_risk,
     delinquency,
+    forecasts,
     ledger,
+    names,
     reconciliation,
     schedule,
+    settlement,
 )
 from mkopo.schema import (
     PRODUCT_COLUMNS,
@@ -80,6 +85,13 @@ class Portfolio:
             contract_columns=self.contract_columns,
         )
 
+    def with_reports(self, reports: dict[str, DataFrame]) -> "Portfolio":
+        """This portfolio with some of its reports taken from tables that hold them already."""
+        other = copy(self)
+        for name, table in reports.items():
+            setattr(other, name, lambda table=table: table)
+        return other
+
     # ---- shared intermediates -------------------------------------------------
 
     @cached_property
@@ -315,11 +327,42 @@ class Portfolio:
     def expected_credit_loss(self) -> DataFrame:
         return balances.expected_credit_loss(self.streaks, self.balances, self.par_cutoff(), self.settings)
 
+    def company_benchmark(self) -> DataFrame:
+        return acquisition.company_benchmark(
+            self.portfolio_kpi_summary(),
+            self.fpd_contracts(),
+            self.loan_tape(),
+            self.static_pool_losses(),
+            self.expected_credit_loss(),
+            self.risk_adjusted_valuation(),
+            self.par_cutoff(),
+        )
+
+    def instalment_settlement(self) -> DataFrame:
+        return settlement.instalment_settlement(self.ledger, self.payments, self.par_cutoff())
+
+    # ---- comparisons and forecasts --------------------------------------------
+
+    def peer_benchmark(self) -> DataFrame:
+        return forecasts.peer_benchmark(self.book, self.par_cutoff())
+
+    def vintage_forecast(self) -> DataFrame:
+        return forecasts.vintage_forecast(self.balances, self.receipts, self.par_cutoff())
+
+    def projection_backtest(self) -> DataFrame:
+        return forecasts.projection_backtest(self.contracts, self.payments, self.par_cutoff(), self.settings)
+
     # ---- reconciliation -------------------------------------------------------
 
     def payment_exclusions(self) -> DataFrame:
         return reconciliation.payment_exclusions(self.payments, self.contracts, self.settings)
 
+    def contract_exclusions(self) -> DataFrame:
+        return reconciliation.contract_exclusions(self.contracts_raw, self.settings)
+
+    def standard_names(self) -> DataFrame:
+        return names.standard_names(self.deduped)
+
     def resent_receipts(self, late_raw: DataFrame) -> DataFrame:
         return reconciliation.resent_receipts(self.payments, cleaning.prepare_payments(late_raw), self.contracts)
 

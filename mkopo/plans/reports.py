@@ -51,6 +51,23 @@ REPORTS: dict[str, tuple[ReportFn, tuple[str, ...]]] = {
     "Cashflow_Projection": (Portfolio.cashflow_projection, ("month", "contract_id")),
     "Portfolio_Value": (Portfolio.portfolio_value, ("Metric",)),
     "Write_Off_Rate": (Portfolio.write_off_rate, ("company", "month")),
+    "Loan_Tape": (Portfolio.loan_tape, ("contract_id",)),
+    "Static_Pool_Losses": (Portfolio.static_pool_losses, ("company", "vintage")),
+    "Expected_Credit_Loss": (Portfolio.expected_credit_loss, ("company", "PAR_bucket")),
+    "Risk_Adjusted_Valuation": (Portfolio.risk_adjusted_valuation, ("company",)),
+    "Receivables_Rollforward": (Portfolio.receivables_rollforward, ("company", "month")),
+    "Company_Benchmark": (Portfolio.company_benchmark, ("company",)),
+}
+
+# Tables that are built from others of the same run, once those are committed: the
+# portfolio's reports of these names are then read from the tables.
+BUILT_FROM = {
+    "Company_Benchmark": {
+        "loan_tape": "Loan_Tape",
+        "static_pool_losses": "Static_Pool_Losses",
+        "expected_credit_loss": "Expected_Credit_Loss",
+        "risk_adjusted_valuation": "Risk_Adjusted_Valuation",
+    },
 }
 
 PORTFOLIO_TABLES = (
@@ -68,6 +85,14 @@ PORTFOLIO_TABLES = (
 )
 COLLECTIONS_TABLES = ("Collection_Rate_Trend", "Repayment_Rate_Trend", "PAR_Trend", "Write_Off_Rate")
 COHORT_TABLES = ("Vintage_Analysis", "Product_Collection_Rate", "FPD_Rate_Trend")
+ACQUISITION_TABLES = (
+    "Loan_Tape",
+    "Static_Pool_Losses",
+    "Expected_Credit_Loss",
+    "Risk_Adjusted_Valuation",
+    "Receivables_Rollforward",
+    "Company_Benchmark",
+)
 CASHFLOW_TABLES = ("Cash_Flow", "Cashflow_Projection", "Portfolio_Value")
 
 MANIFEST_SCHEMA = T.StructType(
@@ -153,17 +178,21 @@ def run_reports(
     run_id = run_id or run_id_for(spark, contracts_path, payments_path, settings, tables)
     store = TableStore(spark, output_dir)
     book = _prepared_portfolio(spark, raw, store, run_id)
+
     def write(name: str) -> tuple[str, int]:
         build, keys = REPORTS[name]
         latest = store.latest(name)
         if latest is not None and latest["tag"] == run_id:
             return name, latest["rows"]
-        return name, store.write(name, build(book).orderBy(*keys) if keys else build(book), tag=run_id)
+        committed = {report: store.read(table) for report, table in BUILT_FROM.get(name, {}).items() if table in tables}
+        report = build(book.with_reports(committed) if committed else book)
+        return name, store.write(name, report.orderBy(*keys) if keys else report, tag=run_id)
 
     # Independent tables are written concurrently; each is a chain of small stages.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(tables)))) as pool:
-        manifest = list(pool.map(write, tables))
-    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+        manifest = dict(pool.map(write, [t for t in tables if t not in BUILT_FROM]))
+        manifest |= dict(pool.map(write, [t for t in tables if t in BUILT_FROM]))
+    return spark.createDataFrame([(t, manifest[t]) for t in tables], MANIFEST_SCHEMA)
 
 
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -95,6 +95,13 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
         return self._read_version(f"{self._table_dir(name)}/{rec['version']}", rec["format"], schema)
 
+    def path(self, name: str) -> str:
+        """The folder with the files of a table's latest version."""
+        rec = self.latest(name)
+        if rec is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        return f"{self._table_dir(name)}/{rec['version']}"
+
     def tag(self, name: str) -> str | None:
         rec = self.latest(name)
         return None if rec is None else rec["tag"]
