@@ -34,18 +34,22 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, and one row of each id."""
-    keyed = docs.withColumn("__key", F.coalesce("doc_id", F.xxhash64("text")))
+    """Keeps one document of each group of near duplicates, and one of rows that repeat id and text.
+
+    Every pair of id and text is a document of its own, so that merged corpora may use an id twice.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
     groups = similar_documents(keyed, id="__key", count_links=False)
     chosen = groups.where("component_id = __key").select("__key")
     kept = keyed.join(chosen.hint("shuffle_hash"), "__key", "left_semi")
-    return kept.selectExpr("*", "row_number() over (partition by __key order by text) as __copy").where("__copy = 1").select(docs.columns)
+    return kept.selectExpr("*", "row_number() over (partition by __key order by source) as __copy").where("__copy = 1").select(docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold passages of benchmark items."""
+    """Drops documents that hold passages of benchmark items; items of fewer than 5 words are no evidence and left out."""
+    items = read(spark, folder, "benchmark").where(F.regexp_count("text", F.lit(r"[^\x00-/:-`{-\x7F]+")) >= 5)
     own = docs.withColumnsRenamed({c: f"_{c}" for c in docs.columns})
-    found = find_items(own, read(spark, folder, "benchmark"), text="_text")
+    found = find_items(own, items, text="_text")
     return found.where(F.size("hits") == 0).select(*(F.col(f"_{c}").alias(c) for c in docs.columns))
 
 

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from mkopo.llm.texts import SegmentHash, Texts, slices
+from mkopo.llm.texts import SegmentHash, Texts, free_memory, slices
 
 #: Tokens that are packed together; they bound a task's memory, and all of a pool's sequences together lack less than one sequence.
 POOL_TOKENS = 4 << 20
-#: Words that a Python process remembers the ids of.
-REMEMBERED = 1 << 20
+#: Words that a task remembers the ids of.
+REMEMBERED = 1 << 18
 SEPARATOR = 0
 
 #: How byte-level vocabularies cut text into words, and the visible signs that they write for bytes.
@@ -184,5 +184,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: st
                     yield flush()
         if pool:
             yield flush()
+        encode.forget()
+        free_memory()
 
     return docs.select(F.col(f"`{id}`"), F.col(f"`{text}`").cast("string").alias("__text")).mapInArrow(run, schema)

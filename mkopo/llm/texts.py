@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Bytes of text that a slice holds, unless one text alone is longer, and its rows at most.
-SLICE_BYTES = 4 << 20
+#: Bytes of text that a slice holds, unless one text alone is longer, and its rows at most. What numpy derives
+#: from a slice takes tens of bytes for each of its bytes.
+SLICE_BYTES = (1 << 20) - 1
 SLICE_ROWS = 1 << 15
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -30,7 +31,7 @@ _powers: list[np.ndarray] = []
 
 
 def _powers_to(n: int) -> list[np.ndarray]:
-    """Powers of an odd factor and of its inverse modulo 2**64, kept for the process."""
+    """Powers of an odd factor and of its inverse modulo 2**64, kept until the task ends."""
     if not _powers or len(_powers[0]) < n:
         size = 1 << max(16, (n - 1).bit_length())
         _powers[:] = []
@@ -147,6 +148,12 @@ def arrow_list(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values if isinstance(values, pa.Array) else pa.array(values))
 
 
+def free_memory() -> None:
+    """Gives back what this process has kept for the next slice. Spark lets its Python workers live on after a task."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+
+
 Columns = dict[str, object]
 
 
@@ -185,5 +192,6 @@ def map_texts(
                     [*old.columns, *(v if isinstance(v, pa.Array) else pa.array(v) for v in (columns[f.name] for f in added))],
                     names=[f.name for f in schema],
                 )
+        free_memory()
 
     return source.mapInArrow(run, schema)
