@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Code points before and after a span that are searched for context words.
 NEARBY = 40
+#: Matches whose places are summed together.
+CHUNK = 1024
 
 
 def luhn(value: Column) -> Column:
@@ -77,21 +79,40 @@ RULES = (
 )
 
 
-def find_spans(text: Column, rule: DataRule) -> Column:
-    """Structs (kind, start, end, score) of a rule's confirmed matches: what stands between the matches gives their places."""
-    matches = F.regexp_extract_all(text, F.lit(rule.expression), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, rule.expression, -1).alias("gap"), matches.alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _placed(pairs: Column, confirm: Callable[[Column], Column] | None) -> Column:
+    """Structs (start, end, value) of the confirmed values among pairs of a gap and the value behind it.
+
+    A list grows by copying it, so places are summed within chunks of pairs first, and then over the
+    chunks: a text with a million numbers copies short lists only.
+    """
 
     def add(so_far: Column, pair: Column) -> Column:
-        start = so_far.at + F.length(pair["gap"])
+        start = so_far["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
-        return F.struct(end.alias("at"), F.concat(so_far.spans, span).alias("spans"))
+        longer = F.concat(so_far["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
+        return F.struct(end.alias("at"), (F.when(confirm(pair["value"]), longer).otherwise(so_far["spans"]) if confirm else longer).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    placed = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, add, lambda a: a.spans)
-    confirmed = F.filter(placed, lambda s: rule.confirm(s["value"])) if rule.confirm else placed
+    def join(so_far: Column, chunk: Column) -> Column:
+        at = so_far["at"]
+        moved = F.transform(chunk["spans"], lambda s: F.struct((at + s["start"]).alias("start"), (at + s["end"]).alias("end"), s["value"].alias("value")))
+        return F.struct((at + chunk["at"]).alias("at"), F.concat(so_far["chunks"], F.array(moved)).alias("chunks"))
+
+    spans = "array<struct<start:int,end:int,value:string>>"
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / CHUNK)), lambda i: F.aggregate(F.slice(pairs, (i * CHUNK + 1).cast("int"), F.lit(CHUNK)), begin, add))
+    return F.flatten(F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("chunks")), join, lambda a: a["chunks"]))
+
+
+def find_spans(text: Column, rule: DataRule) -> Column:
+    """Structs (kind, start, end, score) of a rule's confirmed matches: what stands between the matches gives their places."""
+    matches = F.regexp_extract_all(text, F.lit(rule.expression), F.lit(0))
+    pairs = F.arrays_zip(F.split(text, rule.expression, -1).alias("gap"), matches.alias("value"))
+    confirmed = _with(F.filter(pairs, lambda p: p["value"].isNotNull()), lambda p: _placed(p, rule.confirm))
 
     def scored(span: Column) -> Column:
         from_ = F.greatest(span["start"] - NEARBY, F.lit(0))

@@ -80,6 +80,18 @@ def test_personal_data_spans(spark):
         assert [(s.kind, s.start, s.end) for s in row.personal_data if s.kind in kinds] == expected
 
 
+def test_personal_data_in_a_text_with_a_million_numbers(spark):
+    import time
+
+    # made-up numbers, with an address among every ten thousand
+    text = " ".join("10.0.0.1" if i % 10_000 == 9_999 else str(i % 9000) + "x" for i in range(1_000_000))
+    docs = spark.createDataFrame([(1, text)], SCHEMA)
+    began = time.monotonic()
+    spans = find_personal_data(docs).first().personal_data
+    assert time.monotonic() - began < 60
+    assert [(s.kind, s.start, s.end) for s in spans] == [("ip", m.start(), m.end()) for m in re.finditer(r"10\.0\.0\.1", text)]
+
+
 def test_account_numbers_need_their_checksum(spark):
     # made-up account numbers: a valid one, and one with a digit changed
     rows = [(1, "DE89 3704 0044 0532 0130 00"), (2, "DE88 3704 0044 0532 0130 00")]
