@@ -2,15 +2,19 @@
 
 The table holds one row per (contract_id, month) of contracts with a company. A
 delivery is summed per key and merged: existing keys get the delivery's sums
-added and re-rounded, new keys are inserted and other rows stay as they are. Each
-new state is committed whole through a TableStore, tagged with the ids of the
-deliveries it contains, so a delivery is applied at most once even when a merge
-is repeated after a stop.
+added and re-rounded, new keys are inserted and other rows stay as they are.
+
+Each month has files of its own, and a merge writes new ones for the months in the
+delivery only. An index of the months' folders is committed whole through a
+TableStore, tagged with the ids of the deliveries it contains, so readers see a
+merge in full or not at all, and a delivery is applied at most once even when a
+merge is repeated after a stop.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +24,33 @@ from mkopo.operators.cleaning import prepare_payments
 from mkopo.operators.ledger import monthly_receipts
 from mkopo.sources.store import TableStore
 
-TABLE = "monthly_actuals"
+MONTHS = "monthly_actuals_months"
+DELIVERY = "monthly_actuals_delivery"
+_ROWS = "contract_id long, company string, month date, total_paid_raw decimal(38,6)"
 
 
 class ActualsStore:
     def __init__(self, spark: SparkSession, root: str, contracts: DataFrame):
         """contracts: prepared (deduplicated) contracts, for the owning company."""
+        self.spark = spark
         self.store = TableStore(spark, root)
         self.owners = contracts.filter(F.col("company").isNotNull()).select("contract_id", "company")
 
     def applied(self) -> list[str]:
-        tag = self.store.tag(TABLE)
+        tag = self.store.tag(MONTHS)
         return [] if tag is None else json.loads(tag)
 
+    def months(self) -> dict[str, str]:
+        """The folder with the current files of each month."""
+        return {r["month"]: r["folder"] for r in self.store.read(MONTHS).collect()} if self.applied() else {}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(_ROWS).parquet(*folders) if folders else self.spark.createDataFrame([], _ROWS)
+
     def _delivery_sums(self, payments_raw: DataFrame) -> DataFrame:
         receipts = monthly_receipts(prepare_payments(payments_raw))
         return receipts.join(self.owners, "contract_id").select(
-            "contract_id", "company", "month", F.col("received_raw").alias("total_paid_raw")
+            "contract_id", "company", "month", F.col("received_raw").cast("decimal(38,6)").alias("total_paid_raw")
         )
 
     def merge(self, payments_raw: DataFrame, delivery_id: str) -> bool:
@@ -44,26 +58,27 @@ class ActualsStore:
         done = self.applied()
         if delivery_id in done:
             return False
-        delta = self._delivery_sums(payments_raw)
-        if done:
-            current = self.store.read(TABLE).select("contract_id", "company", "month", "total_paid_raw")
-            merged = (
-                current.unionByName(delta)
-                .groupBy("contract_id", "month")
-                .agg(F.max("company").alias("company"), F.sum("total_paid_raw").alias("total_paid_raw"))
-            )
-        else:
-            merged = delta
-        self.store.write(
-            TABLE,
-            merged.select("contract_id", "company", "month", "total_paid_raw"),
-            tag=json.dumps(done + [delivery_id]),
+        self.store.write(DELIVERY, self._delivery_sums(payments_raw), tag=delivery_id)
+        delivery = self.store.read(DELIVERY)
+        touched = [str(r["month"]) for r in delivery.select("month").distinct().collect()]
+        months = self.months()
+        merged = (
+            self._rows([months[m] for m in touched if m in months])
+            .unionByName(delivery)
+            .groupBy("contract_id", "month")
+            .agg(F.max("company").alias("company"), F.sum("total_paid_raw").cast("decimal(38,6)").alias("total_paid_raw"))
         )
+        folder = f"{self.store.root}/monthly_actuals/{uuid.uuid4().hex}"
+        # rebalancing gives a month few files, and a large month several tasks
+        merged.withColumn("in_month", F.col("month")).hint("rebalance", "in_month").write.partitionBy("in_month").parquet(folder)
+        months |= {m: f"{folder}/in_month={m}" for m in touched}
+        index = self.spark.createDataFrame(sorted(months.items()), "month string, folder string")
+        self.store.write(MONTHS, index, tag=json.dumps(done + [delivery_id]))
         return True
 
     def read(self) -> DataFrame:
         """The stored table in the monthly actuals report layout."""
-        return self.store.read(TABLE).select(
+        return self._rows(list(self.months().values())).select(
             "contract_id",
             "company",
             "month",

@@ -3,7 +3,8 @@
 Null is an empty field and the empty string a quoted empty field; leading and
 trailing spaces are kept; quotes are doubled and fields holding separators,
 quotes or line breaks are quoted. Files are parsed as multi-line CSV so a quoted
-line break stays inside its field.
+line break stays inside its field; a caller who knows that no field holds a line
+break can say so, and each large file is then read by several tasks.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str], with_order=None) -> DataFrame:
+def read_csv_text(spark: SparkSession, paths: str | Sequence[str], with_order=None, line_breaks: bool = True) -> DataFrame:
     """Every column as text, named by the header; unreadable input fails the job.
 
     Each path is bound by its own header, and paths are united by column name, with
@@ -40,19 +41,20 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], with_order=No
     that differs fails the job, rather than being read by position.
 
     with_order, when given, is called with the raw DataFrame and returns the
-    stored-order column to attach before the text columns are decoded.
+    stored-order column to attach before the text columns are decoded. line_breaks says
+    whether a field may hold a line break; without any, files are split between tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    parts = [_read_path(spark, path, with_order) for path in paths]
+    parts = [_read_path(spark, path, with_order, line_breaks) for path in paths]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _read_path(spark: SparkSession, path: str, with_order) -> DataFrame:
+def _read_path(spark: SparkSession, path: str, with_order, line_breaks: bool) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)

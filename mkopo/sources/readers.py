@@ -59,13 +59,15 @@ def read_export(
     schema: T.StructType,
     fmt: str = "parquet",
     keep_order: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read an export, with its stored-order column when keep_order; a missing or
     unreadable input fails.
 
     Parquet rows are ordered by file and row index. Headed CSV is read as text,
     bound by header name and cast; its rows are ordered by file, split offset and
-    position within the split, as CSV has no row index.
+    position within the split, as CSV has no row index. When no CSV field holds a line
+    break, line_breaks=False lets several tasks read one file.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "parquet":
@@ -85,20 +87,20 @@ def read_export(
                 F.monotonically_increasing_id(),
             ).alias(SOURCE_ORDER)
 
-        text = read_csv_text(spark, paths, with_order=order_of if keep_order else None)
+        text = read_csv_text(spark, paths, with_order=order_of if keep_order else None, line_breaks=line_breaks)
         return conform(text, schema)
     else:
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
     return conform(raw.select("*", order.alias(SOURCE_ORDER)), schema)
 
 
-def read_contracts(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame:
-    return read_export(spark, path, CONTRACTS_SCHEMA, fmt)
+def read_contracts(spark: SparkSession, path, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
+    return read_export(spark, path, CONTRACTS_SCHEMA, fmt, line_breaks=line_breaks)
 
 
-def read_payments(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame:
+def read_payments(spark: SparkSession, path, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Payments need no stored order: every row counts, in any order."""
-    return read_export(spark, path, PAYMENTS_SCHEMA, fmt, keep_order=False)
+    return read_export(spark, path, PAYMENTS_SCHEMA, fmt, keep_order=False, line_breaks=line_breaks)
 
 
 def drop_source_order(df: DataFrame) -> DataFrame:

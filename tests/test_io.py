@@ -179,3 +179,30 @@ def test_undeclared_contract_columns_reach_the_cleaned_table(spark, data_root):
     cleaned = extended.contracts_cleaned()
     assert cleaned.columns == [*book.contracts_cleaned().columns, "branch"]
     assert cleaned.where("branch = 'north'").count() == book.contracts_cleaned().count()
+
+
+def test_a_merge_rewrites_only_the_months_of_its_delivery(spark, folder, scratch_dir):
+    book = jobs.portfolio(spark, folder)
+    store = ActualsStore(spark, scratch_dir, book.contracts)
+    store.merge(book.payments_raw, "first")
+    before = store.months()
+    late = book.payments_raw.where("trim(pay_month) = '2024-03-31' and total_paid is not null").limit(50)
+    store.merge(late, "late")
+    after = store.months()
+    assert {m for m in after if after[m] != before.get(m)} == {"2024-03-01"} and len(after) == len(before) > 12
+    whole = book.with_payments(book.payments_raw.unionByName(late)).monthly_actuals()
+    assert store.read().exceptAll(whole).isEmpty() and store.read().count() == whole.count()
+
+
+def test_one_csv_file_is_read_by_several_tasks(spark, folder, scratch_dir):
+    payments = spark.read.parquet(f"{folder}/payments.parquet")
+    write_csv(payments.coalesce(1), f"{scratch_dir}/p")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        back = read_payments(spark, f"{scratch_dir}/p", fmt="csv", line_breaks=False)
+        assert back.rdd.getNumPartitions() > 3
+        assert back.select(payments.columns).exceptAll(payments).isEmpty() and back.count() == payments.count()
+        assert read_payments(spark, f"{scratch_dir}/p", fmt="csv").rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
