@@ -250,19 +250,30 @@ def par_outstanding_balance(streaks: DataFrame, cutoff: Column) -> DataFrame:
     )
 
 
-def portfolio_kpi_summary(
-    collection: DataFrame, par: DataFrame, write_offs: DataFrame
-) -> DataFrame:
-    """Collection, repayment, PAR30+ share and write-off rate per company and month."""
-    late = F.col("PAR30") + F.col("PAR60") + F.col("PAR90") + F.col("PAR120")
-    par30_plus = F.when(F.col("Total_PAR") > 0, rate(late, F.col("Total_PAR"))).otherwise(
-        F.lit(0.0)
+def portfolio_kpi_summary(streaks: DataFrame, cutoff: Column, settings: Settings) -> DataFrame:
+    """Collection, repayment, PAR30+ share and write-off rate per company and month up to the cut-off.
+
+    The figures equal those of the four reports, and come from one aggregate over the ledger.
+    """
+    rows = streaks.filter(
+        F.col("company").isNotNull() & (F.col("month") <= cutoff) & (F.col("month") <= F.lit(settings.report_end))
     )
-    return (
-        collection.select("company", "month", "collection_rate", "repayment_rate")
-        .join(par.select("company", "month", par30_plus.alias("par30_plus_pct")), ["company", "month"])
-        .join(write_offs.select("company", "month", "write_off_rate"), ["company", "month"], "left")
-        .select("company", "month", "collection_rate", "repayment_rate", "par30_plus_pct", "write_off_rate")
+    late = F.when(F.col("PAR_bucket") != F.lit(BUCKET_NAMES[0]), F.col("expected_payment"))
+    monthly = rows.groupBy("company", "month").agg(
+        _sum0("expected_payment").alias("due"),
+        _sum0("total_paid").alias("paid"),
+        _sum0(late).alias("late"),
+        F.count(F.lit(1)).alias("contracts"),
+        F.count_if(F.col("consec_missed") >= settings.write_off_min_missed).alias("written_off"),
+    )
+    running = Window.partitionBy("company").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "company",
+        "month",
+        rate("paid", "due").alias("collection_rate"),
+        rate(F.sum("paid").over(running), F.sum("due").over(running)).alias("repayment_rate"),
+        shares_rate(F.col("late"), F.col("due")).alias("par30_plus_pct"),
+        rate("written_off", "contracts").alias("write_off_rate"),
     )
 
 

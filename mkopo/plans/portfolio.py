@@ -13,6 +13,7 @@ from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mkopo.operators import (
     acquisition,
@@ -116,6 +117,11 @@ class Portfolio:
     def streaks(self) -> DataFrame:
         return delinquency.with_streaks(self.ledger)
 
+    @cached_property
+    def past_streaks(self) -> DataFrame:
+        """Streaks up to the PAR cut-off. Later months change no earlier streak, so they go before the windows."""
+        return delinquency.with_streaks(self.ledger.filter(F.col("month") <= self.par_cutoff()))
+
     @cached_property
     def book(self) -> DataFrame:
         return ledger.on_book(self.ledger, self.settings)
@@ -220,22 +226,22 @@ class Portfolio:
         return delinquency.par_buckets(self.streaks)
 
     def par_trend(self) -> DataFrame:
-        return delinquency.par_trend(self.streaks, self.par_cutoff())
+        return delinquency.par_trend(self.past_streaks, self.par_cutoff())
 
     def par_trend_by_product(self) -> DataFrame:
-        return delinquency.par_trend_by_product(self.streaks, self.par_cutoff())
+        return delinquency.par_trend_by_product(self.past_streaks, self.par_cutoff())
 
     def write_off_rate(self) -> DataFrame:
-        return delinquency.write_off_rate(self.streaks, self.par_cutoff(), self.settings)
+        return delinquency.write_off_rate(self.past_streaks, self.par_cutoff(), self.settings)
 
     def write_off_by_vintage(self) -> DataFrame:
-        return cohorts.write_off_by_vintage(self.streaks, self.par_cutoff(), self.settings)
+        return cohorts.write_off_by_vintage(self.past_streaks, self.par_cutoff(), self.settings)
 
     def par_roll_rates(self) -> DataFrame:
-        return delinquency.par_roll_rates(self.streaks, self.par_cutoff())
+        return delinquency.par_roll_rates(self.past_streaks, self.par_cutoff())
 
     def contract_arrears_status(self) -> DataFrame:
-        return delinquency.contract_arrears_status(self.streaks, self.par_cutoff())
+        return delinquency.contract_arrears_status(self.past_streaks, self.par_cutoff())
 
     def arrears_aging_summary(self) -> DataFrame:
         return delinquency.arrears_aging_summary(self.contract_arrears_status())
@@ -244,9 +250,7 @@ class Portfolio:
         return delinquency.par_outstanding_balance(self.streaks, self.par_cutoff())
 
     def portfolio_kpi_summary(self) -> DataFrame:
-        return delinquency.portfolio_kpi_summary(
-            self.collection_rate(), self.par_trend(), self.write_off_rate()
-        )
+        return delinquency.portfolio_kpi_summary(self.past_streaks, self.par_cutoff(), self.settings)
 
     # ---- cohorts --------------------------------------------------------------
 
@@ -310,7 +314,7 @@ class Portfolio:
         return cashflow.discount_rate_sensitivity(self.monthly_projection(), self.settings)
 
     def risk_adjusted_valuation(self) -> DataFrame:
-        shares = cashflow.paid_shares(self.streaks, self.par_cutoff())
+        shares = cashflow.paid_shares(self.past_streaks, self.par_cutoff())
         return cashflow.risk_adjusted_valuation(self.contracts, self.contract_arrears_status(), shares, self.settings)
 
     # ---- balances and losses --------------------------------------------------
@@ -392,4 +396,4 @@ class _MaterializedPortfolio(Portfolio):
         if ledger is not None:
             self.__dict__["ledger"] = ledger
         if streaks is not None:
-            self.__dict__["streaks"] = streaks
+            self.__dict__["streaks"] = self.__dict__["past_streaks"] = streaks

@@ -76,3 +76,21 @@ def test_provisions_lie_within_their_exposure(spark, folder):
     assert losses.where("loss_rate < 0 or loss_rate > 1 or provision > exposure").count() == 0
     counts = jobs.contract_arrears_status(spark, folder).where("company is not null").count()
     assert losses.agg(F.sum("contracts")).first()[0] == counts
+
+
+def test_summary_joins_the_reports_it_sums_up(spark, folder):
+    book = jobs.portfolio(spark, folder)
+    keys, summary = ["company", "month"], book.portfolio_kpi_summary()
+    reports = book.collection_rate().join(book.par_trend(), keys).join(book.write_off_rate(), keys)
+    late = F.rint((F.col("PAR30") + F.col("PAR60") + F.col("PAR90") + F.col("PAR120")) / F.col("Total_PAR") * 10000) / 100
+    expected = reports.select(*keys, "collection_rate", "repayment_rate", late.alias("par30_plus_pct"), "write_off_rate")
+    assert summary.count() == expected.count() > 100
+    assert summary.exceptAll(expected).isEmpty()
+
+
+def test_outstanding_balance_at_risk_is_that_of_the_contracts(spark):
+    contracts = [contract(1, "2025-01-10", tenor=70), contract(2, "2025-01-10", tenor=70)]
+    payments = [(1, "2025-01-31", d("31")), (1, "2025-02-28", d("28")), (9, "2025-02-28", d("1"))]
+    rows = {r.month.month: r for r in golden_portfolio(spark, contracts, payments).par_outstanding_balance().collect()}
+    # 90 days are scheduled from January to March
+    assert (rows[1].Current, rows[1].PAR30) == (59.0, 90.0) and (rows[2].Current, rows[2].PAR60) == (31.0, 90.0) and 3 not in rows
