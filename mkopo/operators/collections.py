@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mkopo.functions import as_double, rate
+from mkopo.functions import as_double, rate, round_cents
+from mkopo.operators.ledger import build_ledger
 from mkopo.schema import MONEY
 from mkopo.settings import Settings
 
@@ -58,29 +59,37 @@ def repayment_rate(collection: DataFrame, by: Sequence[str] = ("company",)) -> D
     return collection.select(*by, "month", "repayment_rate")
 
 
-def late_payment_impact(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Collected amounts and rates per company and month before and after a delivery."""
-    b = before.select(
-        "company",
-        "month",
-        F.col("total_paid").alias("total_paid_before"),
-        F.col("collection_rate").alias("collection_rate_before"),
+def late_payment_impact(
+    prepared: DataFrame, payments: DataFrame, late: DataFrame, settings: Settings
+) -> DataFrame:
+    """Collected amounts and rates per company and month before and after a delivery.
+
+    Payments change no schedule, so one ledger carries both sums of each month.
+    """
+    columns = ("contract_id", "month", F.coalesce("total_paid", F.lit(0).cast(MONEY)).alias("received_raw"))
+    earlier = payments.select(*columns).withColumn("earlier_raw", F.col("received_raw"))
+    delivered = earlier.unionByName(late.select(*columns), allowMissingColumns=True)
+    receipts = (
+        delivered.filter(F.col("month").isNotNull())
+        .groupBy("contract_id", "month")
+        .agg(F.sum("received_raw").alias("received_raw"), F.sum("earlier_raw").alias("earlier_raw"))
     )
-    a = after.select(
-        "company",
-        "month",
-        F.col("total_paid").alias("total_paid_after"),
-        F.col("collection_rate").alias("collection_rate_after"),
+    rows = build_ledger(prepared, None, settings, receipts=receipts, also=("earlier_raw",)).filter(
+        F.col("company").isNotNull() & (F.col("month") <= F.lit(settings.report_end))
+    )
+    monthly = rows.withColumn("earlier_paid", round_cents(F.col("earlier_raw"))).groupBy("company", "month").agg(
+        _sum0("expected_payment").alias("expected"),
+        _sum0("earlier_paid").alias("before"),
+        _sum0("total_paid").alias("after"),
     )
-    joined = b.join(a, ["company", "month"], "full")
-    return joined.select(
+    return monthly.select(
         "company",
         "month",
-        "total_paid_before",
-        "total_paid_after",
-        (F.col("total_paid_after") - F.col("total_paid_before")).alias("paid_change"),
-        "collection_rate_before",
-        "collection_rate_after",
+        as_double("before").alias("total_paid_before"),
+        as_double("after").alias("total_paid_after"),
+        (as_double("after") - as_double("before")).alias("paid_change"),
+        rate("before", "expected").alias("collection_rate_before"),
+        rate("after", "expected").alias("collection_rate_after"),
     )
 
 

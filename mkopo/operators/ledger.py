@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,7 @@ def build_ledger(
     payments: DataFrame | None,
     settings: Settings,
     receipts: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """One row per scheduled month of each financed contract, with what was paid.
 
@@ -67,7 +70,8 @@ def build_ledger(
     the month's receipts regardless of company, for first payment default. Payments
     in months outside the schedule are not in the ledger. Money stays DECIMAL.
     receipts, when given, replaces the receipts summed from payments (for example
-    sums kept current by a stream).
+    sums kept current by a stream); `also` names further sums in it, which each
+    month's row then has in the same way as received_raw.
 
     Schedule rows, still partitioned by contract from deduplication, are stacked
     with monthly receipt rows repartitioned by contract, so the union keeps that
@@ -80,7 +84,7 @@ def build_ledger(
     schedule = with_instalment(schedule_months(financed(prepared, settings), carry=LEDGER_CARRY))
     sums = monthly_receipts(payments) if receipts is None else receipts
     stacked = schedule.withColumn("_scheduled", F.lit(True)).unionByName(
-        sums.select("contract_id", "month", "received_raw")
+        sums.select("contract_id", "month", "received_raw", *also)
         .withColumn("_scheduled", F.lit(False))
         .repartition("contract_id"),
         allowMissingColumns=True,
@@ -89,10 +93,10 @@ def build_ledger(
         Window.currentRow, Window.currentRow
     )
     zero = F.lit(0).cast(MONEY)
-    received = F.coalesce(F.sum("received_raw").over(same_month), zero)
+    received = {c: F.coalesce(F.sum(c).over(same_month), zero) for c in ("received_raw", *also)}
     paid_raw = F.when(F.col("company").isNotNull(), F.col("received_raw")).otherwise(zero)
     return (
-        stacked.withColumn("received_raw", received)
+        stacked.withColumns(received)
         .filter(F.col("_scheduled"))
         .drop("_scheduled")
         .withColumn("total_paid_raw", paid_raw)

@@ -115,8 +115,8 @@ def late_payment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     from mkopo.operators.collections import late_payment_impact as impact
 
     base = portfolio(spark, data_dir)
-    after = base.with_payments(combined_payments(spark, data_dir))
-    return impact(base.collection_rate(), after.collection_rate())
+    late = base.with_payments(read_payments(spark, table_path(data_dir, "late_payments")))
+    return impact(base.contracts, base.payments, late.payments, base.settings)
 
 
 def payment_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ REPORTS: dict[str, tuple[ReportFn, tuple[str, ...]]] = {
 # Tables that are built from others of the same run, once those are committed: the
 # portfolio's reports of these names are then read from the tables.
 BUILT_FROM = {
+    "Repayment_Rate_Trend": {"collection_rate": "Collection_Rate_Trend"},
     "Company_Benchmark": {
         "loan_tape": "Loan_Tape",
         "static_pool_losses": "Static_Pool_Losses",

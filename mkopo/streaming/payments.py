@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from mkopo.operators.cleaning import prepare_payments
 from mkopo.schema import MONEY, PAYMENTS_SCHEMA
 from mkopo.sources.readers import conform
+from mkopo.sources.store import TableStore
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
+#: Micro-batches of changes that are read one by one before their latest values become one table.
+COMPACT_AFTER = 50
 
 
 def _has_committed_attempt(spark: SparkSession, batch_dir: str) -> bool:
@@ -46,16 +49,22 @@ def write_batch_once(batch: DataFrame, root: str, batch_id: int) -> None:
     batch.write.mode("errorifexists").parquet(f"{batch_dir}/{ATTEMPT}={attempt}")
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All micro-batches written under root, one committed attempt per batch."""
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of one committed attempt for every micro-batch written under root."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    committed: dict[str, str] = {}
+    committed: dict[int, str] = {}
     for attempt in sorted(f.getPath().getParent().toString() for f in found):
-        committed.setdefault(attempt.rpartition("/")[0], attempt)
-    if not committed:
+        committed.setdefault(int(attempt.rpartition("/")[0].rpartition("=")[2]), attempt)
+    return committed
+
+
+def read_batches(spark: SparkSession, root: str, after: int = -1) -> DataFrame:
+    """The micro-batches written under root with a number above `after`, each once."""
+    folders = [folder for batch, folder in committed_batches(spark, root).items() if batch > after]
+    if not folders:
         return spark.read.parquet(root).drop(ATTEMPT).limit(0)
-    return spark.read.option("basePath", root).parquet(*committed.values()).drop(ATTEMPT)
+    return spark.read.option("basePath", root).parquet(*folders).drop(ATTEMPT)
 
 
 def payment_stream(
@@ -79,25 +88,41 @@ def run_until_caught_up(query_writer, checkpoint: str) -> None:
 
 
 class KeyedChanges:
-    """Latest values per key, from change files written one folder per micro-batch."""
+    """Latest values per key, from change files written one folder per micro-batch.
+
+    Once enough batches have come in, the latest values are written as one table, and
+    only later batches are read beside it. So reading costs the keys and the recent
+    changes, not every change ever made.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compacted = TableStore(spark, f"{self.path}_compacted")
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         write_batch_once(changes, self.path, batch_id)
 
     def current(self) -> DataFrame:
         """One row per key with the values of its latest batch."""
-        log = read_batches(self.spark, self.path)
+        held = self.compacted.latest("latest_values")
+        upto = int(held["tag"]) if held else -1
+        log = read_batches(self.spark, self.path, after=upto)
+        if held:
+            log = self.compacted.read("latest_values").withColumn(BATCH, F.lit(upto)).unionByName(log)
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact(self, batches: int = COMPACT_AFTER) -> None:
+        """Write the latest values as one table if at least so many batches came in since the last time."""
+        newest = max(committed_batches(self.spark, self.path), default=-1)
+        if newest - int(self.compacted.tag("latest_values") or -1) >= batches:
+            self.compacted.write("latest_values", self.current(), tag=str(newest))
+
 
 def ingest_cleaned_payments(
     spark: SparkSession,
@@ -160,6 +185,7 @@ def keep_monthly_receipts(
     log = KeyedChanges(spark, changes_path, ["contract_id", "month"])
     writer = sums.writeStream.outputMode("update").foreachBatch(log.write_batch)
     run_until_caught_up(writer, checkpoint)
+    log.compact()
     return log
 
 
@@ -178,4 +204,5 @@ def keep_lifetime_totals(
     log = KeyedChanges(spark, changes_path, ["contract_id"])
     writer = sums.writeStream.outputMode("update").foreachBatch(log.write_batch)
     run_until_caught_up(writer, checkpoint)
+    log.compact()
     return log

@@ -95,6 +95,24 @@ def test_repeated_batch_is_written_once(spark, scratch_dir):
     assert len(os.listdir(f"{scratch_dir}/batch_id=1")) == 1
 
 
+def test_compacted_changes_are_not_read_again(spark, scratch_dir):
+    log = KeyedChanges(spark, f"{scratch_dir}/log", ["k"])
+    change = lambda rows, batch: log.write_batch(spark.createDataFrame(rows, "k int, v int"), batch)
+    for batch in range(3):
+        change([(1, batch), (10 + batch, batch)], batch)
+    log.compact(batches=4)
+    assert log.compacted.latest("latest_values") is None
+    log.compact(batches=3)
+    expected = [(1, 2), (10, 0), (11, 1), (12, 2)]
+    assert sorted(log.current().collect()) == expected
+    assert not [f for f in log.current().inputFiles() if "batch_id=" in f]
+    change([(10, 7), (20, 7)], 3)
+    assert sorted(log.current().collect()) == [(1, 2), (10, 7), (11, 1), (12, 2), (20, 7)]
+    assert len([f for f in log.current().inputFiles() if "batch_id=3" in f]) and not [f for f in log.current().inputFiles() if "batch_id=0" in f]
+    log.compact(batches=1)
+    assert log.compacted.tag("latest_values") == "3" and log.current().count() == 5
+
+
 def test_replayed_batch_after_crash_counts_once(spark, scratch_dir):
     from mkopo.streaming.payments import read_batches
 
