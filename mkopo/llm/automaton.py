@@ -2,7 +2,9 @@
 
 The patterns become one nondeterministic automaton, subset construction makes it deterministic,
 and merging equal states makes it minimal. What is left is a transition array, which a scan
-follows once over all bytes, whatever the number of patterns.
+follows once over all bytes, whatever the number of patterns. The scan reads backwards, so that
+it tells where matches start; from there on, only the bytes of the matches are read again, to
+find their ends.
 
 Pattern syntax: literals, \\xNN and escaped signs, [classes] with ranges and ^, (groups),
 alternation |, and the repeats ? * + {m} {m,} {m,n}.
@@ -11,8 +13,9 @@ alternation |, and the repeats ? * + {m} {m,} {m,n}.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -107,6 +110,16 @@ class _Nfa:
         m = _ITEM.match(text, at)
         return int(m[1], 16) if m[1] else ord(m[2] or m[3]), m.end()
 
+    def reverse(self) -> None:
+        """Turns every step round, so that the automaton reads texts from their end."""
+        moves, free = self.moves, self.free
+        self.moves, self.free = [None] * len(moves), [[] for _ in free]
+        for a, move in enumerate(moves):
+            if move:
+                self.moves[move[1]] = (move[0], a)  # a state is the end of one byte step at most
+            for b in free[a]:
+                self.free[b].append(a)
+
     def closure(self, states: set[int]) -> frozenset[int]:
         todo, seen = list(states), set(states)
         while todo:
@@ -127,16 +140,6 @@ class Automaton:
     accept: np.ndarray
     classes: int
 
-    def hits(self, texts: Sequence[bytes]) -> list[tuple[int, int]]:
-        """(text, pattern) for every pattern found in a text, by one pass over the bytes."""
-        data = np.frombuffer(bytes([END]).join([*texts, b""]), dtype=np.uint8)
-        found = self.accept[self.follow(data) // self.classes]
-        at = np.flatnonzero(found)
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        masks = np.zeros(len(texts), dtype=np.int64)
-        np.bitwise_or.at(masks, np.searchsorted(ends, at, side="right"), found[at])
-        return [(int(i), r) for i in np.flatnonzero(masks) for r in range(63) if masks[i] >> r & 1]
-
     def follow(self, data: np.ndarray) -> np.ndarray:
         """State after each byte.
 
@@ -166,15 +169,66 @@ class Automaton:
         return states.T.reshape(-1)[: len(data)]
 
 
-def compile_patterns(patterns: Sequence[tuple[str, bool]]) -> Automaton:
-    """`patterns`: up to 63 pairs of a pattern and whether its letters match in either case."""
+    def longest(self, data: bytes, at: int) -> int:
+        """End of the longest match that starts at a position, or -1. It needs an automaton that was compiled for one match."""
+        symbol, moves, accept = self._lists
+        state, end = 0, -1
+        for k in range(at, len(data)):
+            state = moves[state + symbol[data[k]]]
+            if accept[state]:
+                end = k + 1
+            elif accept[state] is None:
+                break
+        return end
+
+    @cached_property
+    def _lists(self) -> tuple[list, list, dict]:
+        """The arrays as lists, which are faster for single steps. A state that no match gets out of accepts None."""
+        rows = self.next.reshape(-1, self.classes)
+        lost = (rows == np.arange(len(rows))[:, None] * self.classes).all(axis=1) & (self.accept == 0)
+        accept = {i * self.classes: None if lost[i] else bool(self.accept[i]) for i in range(len(rows))}
+        return self.symbol.tolist(), self.next.tolist(), accept
+
+
+class MatchFinder:
+    """Leftmost matches of many patterns in many texts, each as long as possible; those of one pattern don't overlap."""
+
+    def __init__(self, patterns: Sequence[tuple[str, bool]]):
+        self.starts = compile_patterns(patterns, backwards=True)
+        self.ends = [compile_patterns([p], one_match=True) for p in patterns]
+
+    def find(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """(pattern, start, end) in `data`, where END stands behind every text."""
+        backwards = np.frombuffer(data, dtype=np.uint8)[::-1]
+        found = self.starts.accept[self.starts.follow(backwards) // self.starts.classes][::-1]
+        at = np.flatnonzero(found)
+        masks = found[at]
+        for r, one in enumerate(self.ends):
+            end = 0
+            for start in at[masks >> r & 1 == 1].tolist():
+                if start >= end:
+                    end = one.longest(data, start)
+                    yield r, start, end
+
+
+def compile_patterns(patterns: Sequence[tuple[str, bool]], backwards: bool = False, one_match: bool = False) -> Automaton:
+    """`patterns`: up to 63 pairs of a pattern and whether its letters match in either case.
+
+    The automaton reads texts backwards if asked to. Otherwise matches may start at any byte, unless it is for
+    `one_match` from its first byte on.
+    """
     nfa = _Nfa(False)
-    start, ends = nfa.state(), {}
+    begins, ends = [], {}
     for r, (pattern, fold_case) in enumerate(patterns):
         nfa.fold_case = fold_case
         a, b, _ = nfa.pattern(pattern)
-        nfa.free[start].append(a)
-        ends[b] = r
+        begins.append(b if backwards else a)
+        ends[a if backwards else b] = r
+    if backwards:
+        nfa.reverse()
+    start = nfa.state()
+    nfa.free[start] = begins
+    again = set() if one_match else {start}
     # bytes that no pattern tells apart share a class
     accepted = [m[0] for m in nfa.moves if m]
     kinds: dict[tuple, int] = {}
@@ -187,8 +241,7 @@ def compile_patterns(patterns: Sequence[tuple[str, bool]]) -> Automaton:
         steps = [nfa.moves[s] for s in current if nfa.moves[s]]
         row = []
         for byte in samples:
-            # a match may start at any byte
-            to = begin if byte == END else nfa.closure({t for s, t in steps if byte in s} | {start})
+            to = nfa.closure(again | {t for s, t in steps if byte in s and byte != END})
             if to not in numbers:
                 numbers[to] = len(sets)
                 sets.append(to)

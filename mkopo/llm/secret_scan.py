@@ -1,47 +1,43 @@
 """Secret scans: passwords, keys and tokens in whole texts.
 
-One automaton reads every byte once and tells which rules fire in which document. Only there,
-the rule's full expression gives the exact spans.
+The rules become one automaton, which reads every byte once and finds the secrets of all rules.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mkopo.llm.automaton import compile_patterns
-from mkopo.llm.texts import Texts, map_texts
+from mkopo.llm.automaton import END, MatchFinder, compile_patterns
+from mkopo.llm.texts import Texts, arrow_list, map_texts
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """`trigger` occurs wherever a secret of this kind does; it goes into the automaton and may be shorter than the secret."""
+    """A secret, and what has to stand ahead of it. Both belong to the span."""
 
     kind: str
-    trigger: str
-    expression: str
-    #: Group that holds the secret, and the code points that it has at least.
-    group: int = 0
+    secret: str
+    ahead: str = ""
+    #: Bytes that the secret has at least; shorter ones are dropped once found.
     least: int = 1
     fold_case: bool = False
 
 
-KEYWORDS = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
-
-ASSIGN = SecretRule("assign", KEYWORDS + "[A-Za-z0-9+/_.=-]{2}", KEYWORDS + "([A-Za-z0-9+/_.=-]+)", 2, 8, True)
-ACCESS = SecretRule("access", "AKIA[A-Z0-9]", "AKIA[A-Z0-9]+", 0, 16)
-HEX = SecretRule("hex", "[0-9a-f]{32}", "[0-9a-f]+", 0, 32)
+ASSIGN = SecretRule("assign", "[A-Za-z0-9+/_.=-]+", r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?", 8, True)
+ACCESS = SecretRule("access", "AKIA[A-Z0-9]+", least=16)
+HEX = SecretRule("hex", "[0-9a-f]{32,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----"),
-    SecretRule("code_host_token", "gh[pousr]_[A-Za-z0-9]", "gh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("chat_token", "xox[abprs]-[A-Za-z0-9-]", "xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----"),
+    SecretRule("code_host_token", "[A-Za-z0-9]+", "gh[pousr]_", 36),
+    SecretRule("chat_token", "[A-Za-z0-9-]+", "xox[abprs]-", 10),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -52,24 +48,25 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[SecretRule
 
     Matches of a kind are leftmost and don't overlap. Null and empty texts have none.
     """
-    held = docs.sparkSession.sparkContext.broadcast(compile_patterns([(r.trigger, r.fold_case) for r in rules]))
     rules = tuple(rules)
+    finder = MatchFinder([(r.ahead + r.secret, r.fold_case) for r in rules])
+    ahead = [compile_patterns([(r.ahead, r.fold_case)], one_match=True) if r.ahead else None for r in rules]
+    held = docs.sparkSession.sparkContext.broadcast((finder, ahead))
 
     def compute():
-        automaton = held.value
-        expressions = [re.compile(r.expression, re.ASCII | (re.IGNORECASE if r.fold_case else 0)) for r in rules]
+        finder, ahead = held.value
 
         def work(texts: Texts, _) -> dict:
-            found: list[list] = [[] for _ in range(len(texts))]
-            decoded: tuple[int, str] = (-1, "")
-            for i, r in automaton.hits([texts.bytes_of(i) for i in range(len(texts))]):
-                if decoded[0] != i:
-                    decoded = i, texts.str_of(i)
-                for m in expressions[r].finditer(decoded[1]):
-                    if len(m[rules[r].group]) >= rules[r].least:
-                        found[i].append((m.start(), r, m.end()))
-            spans = [[{"kind": rules[r].kind, "start": a, "end": b} for a, r, b in sorted(x)] for x in found]
-            return {"secrets": pa.array(spans, SPANS)}
+            data = bytes([END]).join([*(texts.bytes_of(i) for i in range(len(texts))), b""])
+            found = [(start, r, end) for r, start, end in finder.find(data) if end - (ahead[r].longest(data, start) if ahead[r] else start) >= rules[r].least]
+            start, rule, end = np.array(sorted(found), dtype=np.int64).reshape(-1, 3).T
+            # in `data`, each text has one byte more
+            owner = np.searchsorted(texts.offsets[1:] + np.arange(1, len(texts) + 1), start, side="right")
+            first = texts.code_points[texts.offsets[owner]]
+            kinds = pa.array([r.kind for r in rules]).take(pa.array(rule))
+            places = [pa.array(texts.code_points[at - owner] - first) for at in (start, end)]
+            spans = pa.StructArray.from_arrays([kinds, *places], fields=list(SPANS.value_type))
+            return {"secrets": arrow_list(spans, np.bincount(owner, minlength=len(texts))).cast(SPANS)}
 
         return work
 

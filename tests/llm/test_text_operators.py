@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mkopo.llm.automaton import compile_patterns
 from mkopo.llm.components import connected_components
 from mkopo.llm.decontaminate import find_items
 from mkopo.llm.line_dedup import drop_repeated_lines
@@ -43,13 +42,23 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_automaton_finds_what_expressions_find():
+def test_automaton_finds_what_expressions_find(spark):
     random.seed(1)
     # made-up fragments of credentials
-    pool = ["password", "token", "APIKEY", " ", "=", ":", '"', "AKIA", "ABCDEF", "0123456789abcdef", "f", "ghp_", "xoxb-", "eyJ", "é", "\n", "-----BEGIN ", "PRIVATE KEY"]
-    texts = ["".join(random.choices(pool, k=random.choice([0, 3, 30, 900]))) for _ in range(400)]
-    found = compile_patterns([(r.trigger, r.fold_case) for r in RULES]).hits([t.encode() for t in texts])
-    assert found == [(i, k) for i, t in enumerate(texts) for k, r in enumerate(RULES) if re.search(r.trigger, t, re.A | (re.I if r.fold_case else 0))]
+    pool = ["password", "token", "APIKEY", "api_key", " ", "=", ":", '"', "AKIA", "ABCDEF", "0123456789abcdef", "f", "ghp_", "xoxb-", "eyJ", ".", "é", "\n", "-----BEGIN ", "PRIVATE KEY", "-----"]
+    texts = ["".join(random.choices(pool, k=random.choice([0, 3, 30, 900]))) for _ in range(600)]
+    texts += ["token=" * 3000 + "x", "0f" * 5000, "-----BEGIN RSA PRIVATE KEY-----", "eyJa.eyJb.eyJc.eyJd.e", "token=secret:abcdefgh", "gho_" + "a1" * 18, None]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    counts = defaultdict(int)
+    for row in found:
+        expected = []
+        for k, r in enumerate(RULES):
+            for m in re.finditer(f"(?P<ahead>{r.ahead})(?P<secret>{r.secret})", row.text or "", re.A | (re.I if r.fold_case else 0)):
+                if len(m["secret"]) >= r.least:
+                    expected.append((m.start(), k, m.end()))
+                    counts[r.kind] += 1
+        assert [(s.kind, s.start, s.end) for s in row.secrets] == [(RULES[k].kind, a, b) for a, k, b in sorted(expected)]
+    assert len(found) == len(texts) and set(counts) == {r.kind for r in RULES}
 
 
 def test_secret_spans(spark):
