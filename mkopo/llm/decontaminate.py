@@ -7,19 +7,16 @@ block's bucket names the windows to compare.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mkopo.llm.texts import LOWER, Texts, arrow_list, map_texts
+from mkopo.llm.texts import LOWER, SegmentHash, Texts, arrow_list, free_memory, map_texts, mix
 
 WORD = np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Bytes of test items that one pass over the documents searches for.
-BLOCK_BYTES = 16 << 20
-TABLE_BITS = 20
+BLOCK_BYTES = 8 << 20
 LANE = 2048
 
 
@@ -41,65 +38,86 @@ class WordStream:
 
 
 class SkipSearch:
-    """Finds strings of similar length in a byte array without looking at every byte."""
+    """Finds strings of similar length in a byte array without looking at every byte.
+
+    The strings are ranges of `held`. A table tells by the block of bytes that ends where the shortest string would
+    end how far the search may go on; where it may not, the block and the first bytes lead to the strings to compare.
+    """
 
-    def __init__(self, patterns: list[bytes]):
-        self.patterns = patterns
-        self.least = min(map(len, patterns))
+    def __init__(self, held: np.ndarray, start: np.ndarray, end: np.ndarray, number: np.ndarray):
+        self.least = int((end - start).min())
         self.block = min(8, self.least)
-        self.shift = np.full(1 << TABLE_BITS, self.least - self.block + 1, dtype=np.int64)
-        heads = np.frombuffer(b"".join(p[: self.least] for p in patterns), dtype=np.uint8).reshape(len(patterns), self.least)
-        for end in range(self.block, self.least + 1):
-            blocks = self._hash(np.ascontiguousarray(heads[:, end - self.block : end]).reshape(-1), np.arange(len(patterns)) * self.block)
-            np.minimum.at(self.shift, blocks, self.least - end)
-        self.buckets: dict[int, list[int]] = defaultdict(list)
-        for i, h in enumerate(blocks.tolist()):
-            self.buckets[h].append(i)
-
-    def _hash(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Table entry of the block that starts at each position."""
-        padded = np.concatenate([data, np.zeros(8, np.uint8)]) if len(data) < (at.max(initial=0) + 8) else data
-        words = np.ndarray((len(padded) - 7,), dtype="<u8", buffer=padded, strides=(1,))[at]
-        return ((words << np.uint64(64 - 8 * self.block)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-    def find(self, data: np.ndarray) -> list[tuple[int, int]]:
-        """(position, pattern) of every occurrence."""
+        self.bits = min(max((16 * len(start)).bit_length(), 16), 24)
+        self.shift = np.full(1 << self.bits, min(self.least - self.block + 1, 255), dtype=np.uint8)
+        for last in range(self.block, self.least + 1):
+            # shifts get smaller, so that each entry keeps its smallest
+            self.shift[self._entry(self._blocks(held, start + last - self.block))] = min(self.least - last, 255)
+        key = self._key(held, start)
+        order = np.argsort(key)
+        self.held, self.key = held, key[order]
+        self.start, self.end, self.number = (x[order].astype(np.int32) for x in (start, end, number))
+
+    def _blocks(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The block of bytes at each position, as a number. `data` goes on for eight bytes."""
+        return np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))[at] << np.uint64(64 - 8 * self.block)
+
+    def _entry(self, blocks: np.ndarray) -> np.ndarray:
+        return (blocks * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _key(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return mix(self._blocks(data, at)) ^ self._blocks(data, at + self.least - self.block)
+
+    def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of the string for every occurrence."""
         last = len(data) - self.least
-        if last < 0:
-            return []
         held = np.concatenate([data, np.zeros(8, np.uint8)])
-        # a lane holds the positions where a pattern may start; all lanes move at once
+        # a lane holds the positions where a string may start; all lanes move at once
         at = np.arange(0, last + 1, LANE)
         end = np.minimum(at + LANE, last + 1)
-        stops = []
+        stops = [at[:0]]
         while len(at):
-            shift = self.shift[self._hash(held, at + self.least - self.block)]
+            shift = self.shift[self._entry(self._blocks(held, at + self.least - self.block))]
             stops.append(at[shift == 0])
             at = at + np.maximum(shift, 1)
             going = at < end
             at, end = at[going], end[going]
         stops = np.concatenate(stops)
-        buckets = self._hash(held, stops + self.least - self.block)
+        key = self._key(held, stops)
+        first, after = np.searchsorted(self.key, key), np.searchsorted(self.key, key, side="right")
         text = data.tobytes()
-        return [(i, p) for i, h in zip(stops.tolist(), buckets.tolist()) for p in self.buckets.get(h, ()) if text.startswith(self.patterns[p], i)]
+        found = [
+            (i, i + self.end[k] - self.start[k], self.number[k])
+            for j in np.flatnonzero(after > first)
+            for i in (int(stops[j]),)
+            for k in range(first[j], after[j])
+            if text.startswith(self.held[self.start[k] : self.end[k]].tobytes(), i)
+        ]
+        return tuple(np.array(found, dtype=np.int64).reshape(-1, 3).T)
 
 
 class ItemWindows:
-    """The windows of test items, and the items that each belongs to."""
+    """The different windows of test items, as ranges of the items' words, and the items that each belongs to."""
 
     def __init__(self, items: list[tuple[object, str]], window: int):
-        owners: dict[bytes, set[str]] = defaultdict(set)
+        self.names = [str(item) for item, _ in items]
         stream = WordStream(Texts.of(pa.array([t for _, t in items], pa.string())))
-        first = np.concatenate([[0], np.cumsum(stream.count)])
-        data = stream.data.tobytes()
-        for (item, _), a, b in zip(items, first[:-1], first[1:]):
-            for k in range(a, max(b - window, a) + 1 if b > a else a):
-                owners[data[stream.starts[k] : stream.starts[min(k + window, b)]]].add(str(item))
-        self.items = {p: sorted(x) for p, x in owners.items()}
-        by_length: dict[int, list[bytes]] = defaultdict(list)
-        for p in owners:
-            by_length[len(p).bit_length()].append(p)
-        self.searches = [SkipSearch(x) for x in by_length.values()]
+        windows = np.where(stream.count > 0, np.maximum(stream.count - window, 0) + 1, 0)
+        owner = np.repeat(np.arange(len(items)), windows)
+        after = np.cumsum(stream.count)[owner]
+        word = after - stream.count[owner] + np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]
+        start, end = stream.starts[word], stream.starts[np.minimum(word + window, after)]
+        _, chosen, number = np.unique(SegmentHash(stream.data)(start, end), return_index=True, return_inverse=True)
+        free_memory()
+        pairs = np.unique(number * len(items) + owner)
+        self.owners = (pairs % max(len(items), 1)).astype(np.int32)
+        self.first = np.searchsorted(pairs, np.arange(len(chosen) + 1) * len(items))
+        start, end = start[chosen], end[chosen]
+        size = np.frexp(end - start)[1]
+        held = np.concatenate([stream.data, np.zeros(8, np.uint8)])
+        self.searches = [SkipSearch(held, start[k], end[k], k) for k in (np.flatnonzero(size == x) for x in np.unique(size))]
+
+    def items(self, number: int) -> list[str]:
+        return [self.names[k] for k in self.owners[self.first[number] : self.first[number + 1]]]
 
 
 def find_items(docs: DataFrame, items: DataFrame, text: str = "text", window: int = 10, carry: list[str] | None = None) -> DataFrame:
@@ -145,16 +163,16 @@ def _search(held):
                         edges[first[i] + r["start"]] += 1
                         edges[first[i] + r["end"]] -= 1
             for search in windows.searches:
-                found = search.find(stream.data)
-                at = np.array([i for i, _ in found], dtype=np.int64)
-                end = at + np.array([len(search.patterns[p]) for _, p in found], dtype=np.int64)
+                at, end, number = search.find(stream.data)
                 a, b = np.searchsorted(stream.starts, at), np.searchsorted(stream.starts, end)
-                for k in np.flatnonzero(stream.starts[a] == at).tolist():
-                    i = stream.owner[a[k]]
-                    if i == stream.owner[b[k] - 1]:
-                        edges[a[k]] += 1
-                        edges[b[k]] -= 1
-                        items[i].update(windows.items[search.patterns[found[k][1]]])
+                whole = stream.starts[a] == at
+                a, b, number = a[whole], b[whole], number[whole]
+                owner = stream.owner[a]
+                inside = owner == stream.owner[b - 1]
+                np.add.at(edges, a[inside], 1)
+                np.add.at(edges, b[inside], -1)
+                for i, k in set(zip(owner[inside].tolist(), number[inside].tolist())):
+                    items[i].update(windows.items(k))
             covered = np.cumsum(edges[:-1]) > 0
             start, end = Texts(covered, first).segments(covered)
             owner = stream.owner[start]
