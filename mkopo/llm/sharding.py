@@ -1,8 +1,8 @@
 """Sharding: documents dealt to shards of equal size, copies of a text together.
 
 Balanced label propagation: a document's label is its shard, and in every round linked documents
-move to the shard where most of their neighbours are, as far as that shard has room. Documents
-without links fill the gaps.
+move to the shard where most of their neighbours are, as far as that shard has room or gives up as
+many for theirs. Documents without links fill the gaps.
 
 Copies of one text in one shard are alike, so a round moves counts of them: the tables that are
 joined have one row for each text and shard, even where a third of all documents are copies.
@@ -33,14 +33,18 @@ def propagate(cells: DataFrame, shards: int, capacity: int, round: int) -> DataF
     free = F.broadcast(everywhere.join(loads, "shard", "left").fillna(capacity, "free"))  # one row for each shard
     pull = F.struct("n", _chance("link", "shard").alias("tie"))
     seen = cells.withColumn("pull", pull).join(free, "shard")
-    roomy = F.when(F.col("free") > 0, F.struct("pull", "shard"))
+    roomy = F.when((F.col("free") > 0) | (F.col("n") <= SMALL), F.struct("pull", "shard"))
     goals = seen.groupBy("link").agg(F.max(roomy).alias("goal")).where("goal is not null")
     moves = seen.drop("free").join(goals, "link").where(F.col("pull") < F.col("goal.pull"))
     moves = moves.select("link", "shard", "n", F.col("goal.shard").alias("to"))
-    asked = moves.groupBy("to").agg(F.sum("n").alias("asked")).join(free.withColumnRenamed("shard", "to"), "to")
-    quota = F.broadcast(asked.select("to", F.least(F.col("free") / F.col("asked"), F.lit(1.0)).alias("quota")))
+    # two shards swap as many documents as both want to; what room there is goes to all who ask in proportion
+    pairs = moves.groupBy("shard", "to").agg(F.sum("n").alias("there"))  # one row for two shards at most
+    back = pairs.select(F.col("to").alias("shard"), F.col("shard").alias("to"), F.col("there").alias("back"))
+    asked = pairs.groupBy("to").agg(F.sum("there").alias("asked")).join(free.withColumnRenamed("shard", "to"), "to")
+    share = F.least("there", F.coalesce("back", F.lit(0))) / F.col("there") + F.col("free") / F.col("asked")
+    quota = F.broadcast(pairs.join(back, ["shard", "to"], "left").join(asked, "to").select("shard", "to", F.least(share, F.lit(1.0)).alias("quota")))
     whole = F.when(_chance("link", F.lit(round)) < F.col("quota"), F.col("n")).otherwise(0)
-    moved = moves.join(quota, "to").withColumn("n", F.when(F.col("n") <= SMALL, whole).otherwise(F.floor(F.col("n") * F.col("quota")))).where("n > 0")
+    moved = moves.join(quota, ["shard", "to"]).withColumn("n", F.when(F.col("n") <= SMALL, whole).otherwise(F.floor(F.col("n") * F.col("quota")))).where("n > 0")
     changes = cells.unionByName(moved.select("link", "shard", (-F.col("n")).alias("n"))).unionByName(moved.select("link", F.col("to").alias("shard"), "n"))
     return changes.groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0")
 

@@ -320,3 +320,75 @@ def test_empty_tables(spark, tokenizer):
     for run in (find_secrets, find_personal_data, drop_repeated_lines, similar_documents, remove_repeated_passages, shard_documents):
         assert run(docs).count() == 0
     assert pack_documents(docs, tokenizer).count() == 0
+
+
+def test_most_copies_share_a_shard(spark):
+    rows = [(i, f"text {i // 5}") for i in range(1000)]
+    found = shard_documents(spark.createDataFrame(rows, SCHEMA), shards=4).toPandas()
+    spread = found.groupby(found.doc_id // 5).shard.nunique()
+    assert (spread == 1).mean() > 0.9 and set(found.shard.value_counts()) == {250}
+
+
+def test_quality_counts_against_brute_force(spark):
+    random.seed(9)
+    signs = ["a", "bé", "#", "<x>", "中", " ", "  ", "\n", "\t", " ", "c d", "a b a b a"]
+    rows = [(i, "".join(random.choices(signs, k=random.choice([0, 1, 8, 60])))) for i in range(300)] + [(300, None)]
+    for row in judge(spark.createDataFrame(rows, SCHEMA), np.zeros(1 << 20)).collect():
+        text, found = row.text or "", words(row.text)
+        places = defaultdict(list)
+        for k in range(len(found) - 4):
+            places[tuple(found[k : k + 5])].append(k)
+        repeated = {k + j for at in places.values() if len(at) > 1 for k in at for j in range(5)}
+        lines = [line for line in text.split("\n") if words(line)]
+        counts = (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        failed = len(found) < 10 or 100 * len(repeated) > 20 * len(found)
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed) == (*counts, failed)
+
+
+def test_url_rules_against_brute_force(spark):
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    random.seed(10)
+    pool = ["http://", "://", "www.", "Example.com", "a.net", "xnet", "net", "com", "/", "/en/", "/es/x", "/fr/", "?q", "#f", ".", "/EN/"]
+    rows = [(i, "".join([random.choice(["http://", ""]), *random.choices(pool, k=random.choice([1, 2, 3, 5]))])) for i in range(1000)] + [(1000, None), (1001, "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    for row in filter_urls(pages, UrlModel(labelled_by_words(pages))).collect():
+        rest = (row.url or "").partition("://")[2]
+        host = lower(re.match("[^/?#]*", rest)[0])
+        path = re.match("[^?#]*", rest[len(host) :])[0]
+        fits = [r for r in rules if ("." + host).endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        rule = max(fits, key=len, default=None)
+        assert (row.host, row.path, row.rule) == (host, path, rule)
+        assert row.verdict == rules[rule] if rule else row.verdict in ("allow", "block")
+
+
+def test_job_columns_digest_what_the_operators_find(spark, tmp_path):
+    from hashlib import sha256
+
+    from mkopo.llm import jobs
+
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    # made-up credentials and test items
+    item = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, 'é token = "abcdefgh1" AKIA' + "B" * 16), (2, None), (3, f"so: {item.upper()}, w0"), (4, "gho_" + "Zq" * 20)]
+    rows += [(i, f"{i}\n  A line that stands in each of these documents \nend") for i in range(5, 11)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("b", item), ("a", item), ("c", "not there")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    secrets = {r.doc_id: r for r in jobs.secrets_in_documents(spark, str(tmp_path)).collect()}
+    spans = "assign:2:20,access:22:42"
+    assert secrets[1][1:] == (1, 1, 0, digest(spans), spans)
+    assert secrets[2][1:] == (0, 0, 0, digest(""), "") and secrets[4][1:] == (0, 0, 0, digest(""), "code_host_token:0:44")
+    hits = {r.doc_id: r for r in jobs.benchmark_hits(spark, str(tmp_path)).collect()}
+    assert hits[3][1:] == (14, 12, 2, digest("a,b"), True) and hits[2][1:] == (0, 0, 0, digest(""), False)
+    kept = {r.doc_id: r for r in jobs.repeated_line_removal(spark, str(tmp_path)).collect()}
+    assert kept[5][1:] == (3, 1, digest("5\nend")) and kept[10][1:] == (3, 0, digest(rows[-1][1])) and kept[2][1:] == (1, 0, digest(""))
+
+
+def test_empty_tables_of_judged_and_searched_texts(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    pages = spark.createDataFrame([], "page_id long, url string")
+    assert judge(docs, quality_weights(docs, labels)).count() == 0
+    assert filter_urls(pages, UrlModel(labelled_by_words(pages))).count() == 0
+    some = spark.createDataFrame([(1, "a b"), (2, None)], SCHEMA)
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert find_items(docs, items).count() == 0 and [r["items"] for r in find_items(some, items).collect()] == [[], []]
