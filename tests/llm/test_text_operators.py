@@ -323,10 +323,10 @@ def test_empty_tables(spark, tokenizer):
 
 
 def test_most_copies_share_a_shard(spark):
-    rows = [(i, f"text {i // 5}") for i in range(1000)]
+    rows = [(i, f"text {i // 5}") for i in range(8000)]
     found = shard_documents(spark.createDataFrame(rows, SCHEMA), shards=4).toPandas()
     spread = found.groupby(found.doc_id // 5).shard.nunique()
-    assert (spread == 1).mean() > 0.9 and set(found.shard.value_counts()) == {250}
+    assert (spread == 1).mean() > 0.9 and set(found.shard.value_counts()) == {2000}
 
 
 def test_quality_counts_against_brute_force(spark):
