@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from mkopo.llm.perfect_hash import KeyedArrays
 from mkopo.llm.texts import LOWER, SegmentHash, Texts, WHITE_SPACE, arrow_list, map_texts
 
-#: Lines found in more than this share of what all repeated lines add up to are hot. There can't be more than the inverse.
-HOT_SHARE = 1 / 4096
+#: Repeated lines whose arrays go to every task, at most: about 13 bytes each. The most common ones come first.
+COMMON_LINES = 1 << 20
 #: Lines that a shard gets to look up.
 SHARD_LINES = 500_000
 NO_ID = -(2**63)
@@ -86,26 +86,27 @@ def drop_repeated_lines(
     line breaks. Null and empty texts are one empty line. Rows with the same id keep or lose a
     line together; a null id is smaller than all others.
 
-    A few hot lines, which may stand in a third of all documents, are looked up where the
-    documents are read. The other lines go to shards by their hash, and a shard holds the arrays
-    for its own lines only.
+    Where the documents are read, their lines are looked up in the arrays of the most common
+    repeated lines, which is all of them unless there are more than `COMMON_LINES`. Rarer ones are
+    dealt out to shards by their hash; there, a shard's arrays answer for the lines sent to it.
     """
     carry = docs.columns if carry is None else carry
     keyed = docs.withColumn("__id", F.coalesce(F.col(f"`{id}`").cast("long"), F.lit(NO_ID)))
     total = Observation()
     source = keyed.select(F.col("__id").alias("id"), text)
     repeated = repeated_lines(source, text, min_chars, min_docs, total).checkpoint()
-    all_repeated = repeated.agg(F.sum("n")).first()[0] or 0
-    is_hot = F.col("n") > all_repeated * HOT_SHARE
-    hot = docs.sparkSession.sparkContext.broadcast(_arrays(repeated.where(is_hot).toArrow()))
+    n_repeated, all_repeated = repeated.agg(F.count("*"), F.sum("n")).first()
+    # no more than COMMON_LINES can each have a larger share of the sum
+    least = all_repeated / COMMON_LINES if n_repeated > COMMON_LINES else 0
+    common = docs.sparkSession.sparkContext.broadcast(_arrays(repeated.where(F.col("n") > least).toArrow()))
     shards = 1 + (total.get["lines"] or 0) // SHARD_LINES
 
     def compute_probes():
         def work(texts: Texts, part: pa.RecordBatch) -> dict:
             owner, _, _, key, counts = line_keys(texts, min_chars)
             owner, key = _distinct(owner[counts], key[counts])
-            cold = ~hot.value.probe(key)[0]
-            return {"row": owner[cold], "line": key[cold].view(np.int64)}
+            rare = ~common.value.probe(key)[0]
+            return {"row": owner[rare], "line": key[rare].view(np.int64)}
 
         return work
 
@@ -117,14 +118,14 @@ def drop_repeated_lines(
 
     shard = F.pmod("line", F.lit(shards))
     probes = map_texts(source, text, compute_probes, "line long", ["id"]).withColumn("shard", shard)
-    index = repeated.where(~is_hot).withColumn("shard", shard)
+    index = repeated.where(F.col("n") <= least).withColumn("shard", shard)
     drops = probes.groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(probe, "id long, line long")
     drops = drops.groupBy(F.col("id").alias("__id")).agg(F.collect_set("line").alias("__lines"))
 
     def compute():
         def work(texts: Texts, part: pa.RecordBatch) -> dict:
             owner, starts, ends, key, counts = line_keys(texts, min_chars)
-            drop = _to_drop(hot.value, key, part.column("__id").to_numpy()[owner])
+            drop = _to_drop(common.value, key, part.column("__id").to_numpy()[owner])
             lists = part.column("__lines")
             listed = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
             if len(listed):
@@ -145,6 +146,6 @@ def drop_repeated_lines(
 
         return work
 
-    joined = keyed.join(drops.hint("shuffle_hash"), "__id", "left")
+    joined = keyed.join(drops.hint("shuffle_hash"), "__id", "left") if least else keyed.withColumn("__lines", F.lit(None).cast("array<long>"))
     out = map_texts(joined, text, compute, "kept_text string, n_lines long, n_dropped long", [*carry, "__id", "__lines"])
     return out.drop("__id", "__lines")

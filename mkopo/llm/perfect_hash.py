@@ -50,18 +50,22 @@ class PerfectHash:
 
 
 class KeyedArrays:
-    """Values of known keys. A fingerprint beside them tells keys that aren't there."""
+    """Values of known keys. A fingerprint of 32 bits beside them tells keys that aren't there, but for one in four billion."""
 
     def __init__(self, keys: np.ndarray, **values: np.ndarray):
         self.number = PerfectHash(keys)
         order = np.empty(len(keys), dtype=np.int64)
         order[self.number(keys)] = np.arange(len(keys))
-        self.fingerprint = keys[order]
+        self.fingerprint = self._fingerprint(keys[order])
         self.values = {k: v[order] for k, v in values.items()}
 
+    @staticmethod
+    def _fingerprint(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(32)).astype(np.uint32)
+
     def probe(self, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Which keys are there, and the values of those."""
         at = self.number(keys)
         there = at >= 0
-        there[there] = self.fingerprint[at[there]] == keys[there]
+        there[there] = self.fingerprint[at[there]] == self._fingerprint(keys[there])
         return there, {k: v[at[there]] for k, v in self.values.items()}

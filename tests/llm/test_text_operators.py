@@ -130,9 +130,9 @@ def test_benchmark_windows(spark, monkeypatch, block_bytes):
         assert (row.n_words, {k for r in row.hits for k in range(r.start, r.end)}, row["items"]) == (len(text), hit, sorted(names))
 
 
-@pytest.mark.parametrize("hot_share", [1 / 4096, 0.2])
-def test_line_dedup(spark, monkeypatch, hot_share):
-    monkeypatch.setattr("mkopo.llm.line_dedup.HOT_SHARE", hot_share)
+@pytest.mark.parametrize("common_lines", [4096, 5])
+def test_line_dedup(spark, monkeypatch, common_lines):
+    monkeypatch.setattr("mkopo.llm.line_dedup.COMMON_LINES", common_lines)
     random.seed(2)
     pool = ["aé bc", " aé bC\t", "", "x" * 5, "hello world", "Hello world ", "short", "zzzzz q\r", *(f"u{i:04}" for i in range(30))]
     rows = [(i, None if i == 3 else "\n".join(random.choices(pool, k=random.choice([0, 1, 4, 9])))) for i in range(120)]
