@@ -1,14 +1,17 @@
 """Laws the reports obey over the sf0.001 exports, and a brute-force streak check."""
 
 import os
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from decimal import Decimal
+from math import ceil
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mkopo.operators.delinquency import with_streaks
+from mkopo.operators.delinquency import BUCKET_NAMES, with_streaks
 from mkopo.plans import jobs
 
 
@@ -113,6 +116,41 @@ def test_approximations_within_bounds(book):
         assert abs(r["paying_contracts"] - r["n"]) <= 0.05 * r["n"]
 
 
+def test_quantiles_are_ratios_close_to_the_exact_rank(book):
+    groups = defaultdict(list)
+    for r in book.ledger_report().filter("company IS NOT NULL AND expected_payment > 0").collect():
+        groups[(r["company"], r["month"])].append(r["total_paid"] / r["expected_payment"])
+    found = {(r["company"], r["month"]): r for r in book.approx_collection_quantiles().collect()}
+    assert found.keys() == groups.keys()
+    for key, ratios in groups.items():
+        ratios.sort()
+        n = len(ratios)
+        assert found[key]["rows"] == n
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            value, rank = found[key][name], ceil(q * n)
+            first, last = bisect_left(ratios, value) + 1, bisect_right(ratios, value)
+            assert first <= last and first - 0.01 * n <= rank <= last + 0.01 * n
+
+
+def test_outstanding_balance_is_the_schedule_less_what_was_paid(book):
+    contracts = defaultdict(list)
+    for r in book.missed_streak().collect():
+        contracts[r["contract_id"]].append(r)
+    last = book.par_trend().agg(F.max("month")).first()[0]
+    expected = defaultdict(lambda: [0.0] * 5)
+    for rows in contracts.values():
+        left = sum(r["expected_payment"] or 0 for r in rows)
+        for r in sorted(rows, key=lambda r: r["month"]):
+            left -= r["total_paid"]
+            if r["company"] is not None and r["month"] <= last:
+                expected[(r["company"], r["month"])][min(r["consec_missed"], 4)] += max(left, 0)
+    found = {(r["company"], r["month"]): r for r in book.par_outstanding_balance().collect()}
+    assert found.keys() == expected.keys()
+    for key, amounts in expected.items():
+        assert [found[key][b] for b in BUCKET_NAMES] == pytest.approx(amounts, abs=1e-4)
+        assert found[key]["Total_PAR"] == pytest.approx(sum(amounts), abs=1e-4)
+
+
 def test_repartitioning_changes_nothing(spark, data_root):
     a = jobs.collection_rate(spark, os.path.join(data_root, "sf0.001"))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
