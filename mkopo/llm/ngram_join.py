@@ -280,7 +280,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     signatures = signatures.where("range is null").select("id", "n_shingles", "whole", "n_counted", "more")
     known = signatures.where("id is not null and n_shingles > 0")
 
-    # copies link to the smallest id among them, which alone goes on
+    # of copies, the smallest id alone goes on
     one = known.groupBy("whole").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), F.max("n_counted").alias("n_counted"), F.max("more").alias("more"), F.count("*").alias("copies")).checkpoint()
     shared = to_count.repartition("range").sortWithinPartitions("range")
     shared = shared.mapInArrow(_share_counts(ranges), "part long, sets array<bigint>, sizes array<int>, tokens array<bigint>")
@@ -288,7 +288,9 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     keyed = by_part.cogroup(shared.groupBy("part")).applyInArrow(_linking_keys(percent), "id long, keys array<bigint>")
     cohorts = connected_components(_candidates(keyed)).select(F.col("id").alias("whole"), F.col("component").alias("cohort"))
     firsts = one.select("whole", "first", "n", "copies").join(cohorts, "whole").checkpoint()
-    copies = known.select("id", "whole").join(one.select("whole", "first"), "whole").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
+    # an id with several texts links them
+    several = known.groupBy("id").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least <> most").select("id")
+    same_id = known.select("id", "whole").join(several, "id", "left_semi").join(one.select("whole", "first"), "whole").select(F.col("id").alias("a"), F.col("first").alias("b"))
     # sizes of similar sets are at most one class apart; a set meets its own class and the one below
     step = math.log(100 / percent) + 1e-6
     class_of = F.floor(F.log(F.col("n").cast("double")) / F.lit(step)).cast("int")
@@ -319,7 +321,10 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     places = F.explode(F.filter("places", lambda p: p["whole"] == F.col("own")))
     sets = sets.withColumn("place", places).select("id", "place.*", "tokens")
     joined = sets.groupBy(F.pmod("block", F.lit(shares)).alias("share")).applyInArrow(_joined(percent, count_links), "a long, b long, whole long, n long").checkpoint()
-    components = connected_components(joined.where("a is not null").select("a", "b").unionByName(copies))
+    # components hold one id for each text, and copies look theirs up
+    components = connected_components(joined.where("a is not null").select("a", "b").unionByName(same_id)).withColumnRenamed("id", "first")
+    of_text = one.select("whole", "first").join(components, "first", "left").select("whole", F.coalesce("component", "first").alias("component"))
+    components = known.select("id", "whole").join(of_text, "whole").groupBy("id").agg(F.min("component").alias("component"))
     found = signatures.select("id", "n_shingles", "whole").join(components, "id", "left")
     columns = [F.col("id").alias(id), "n_shingles", F.coalesce("component", "id").alias("component_id")]
     if count_links:
