@@ -1,6 +1,7 @@
 """Default risk: the score's laws on outcomes that follow from made-up rules."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from mkopo.operators import default_risk
@@ -50,3 +51,10 @@ def test_scores_without_both_outcomes(contracts, outcome):
     same = contracts.withColumn("defaulted", F.lit(outcome).cast("boolean"))
     scores = default_risk.score(same, default_risk.learn(same)).agg(F.min("default_probability"), F.max("default_probability")).first()
     assert 0 < scores[0] <= scores[1] < 1 and (outcome is None or scores[0] > 0.9)
+
+
+def test_contracts_are_scored_after_an_observed_query_in_the_same_session(spark, contracts):
+    seen = Observation()
+    contracts.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    scores = default_risk.score(contracts, default_risk.learn(contracts))
+    assert scores.where("default_probability between 0 and 1").count() == seen.get["rows"] > 0
