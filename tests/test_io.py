@@ -177,7 +177,9 @@ def test_undeclared_contract_columns_reach_the_cleaned_table(spark, data_root):
     book = jobs.portfolio(spark, f"{data_root}/sf0.001")
     extended = Portfolio(book.contracts_raw.withColumn("branch", F.lit("north")), book.payments_raw)
     cleaned = extended.contracts_cleaned()
-    assert cleaned.columns == [*book.contracts_cleaned().columns, "branch"]
+    own = book.contracts_cleaned().columns
+    derived = own.index("first_full_month")
+    assert cleaned.columns == [*own[:derived], "branch", *own[derived:]]
     assert cleaned.where("branch = 'north'").count() == book.contracts_cleaned().count()
 
 
