@@ -147,6 +147,26 @@ def test_report_roundtrip_identical(spark, folder, scratch_dir):
     assert all(r["identical"] and r["rows_written"] == r["rows_read"] for r in rows)
 
 
+def test_roundtrip_reads_one_ledger_and_handles_an_empty_table(spark, folder, scratch_dir):
+    from mkopo.plans.reports import roundtrip_reports
+
+    raw = jobs.portfolio(spark, folder)
+    bare = Portfolio(raw.contracts_raw.drop("product_family", "baseunit_productname"), raw.payments_raw)
+    book = bare.materialize(f"{scratch_dir}/work")
+    assert "Window" not in book.par_trend()._jdf.queryExecution().executedPlan().toString()
+    rows = roundtrip_reports(spark, book, f"{scratch_dir}/out", ("Product_Collection_Rate",)).collect()
+    assert [tuple(r) for r in rows] == [("Product_Collection_Rate", fmt, 0, 0, True) for fmt in ("parquet", "csv")]
+
+
+def test_digest_tells_rows_apart_but_not_their_order(spark):
+    from mkopo.plans.reports import _digest
+
+    digest = lambda *rows: (df := spark.createDataFrame(rows, "a string, b string, n double")).agg(*_digest(df)).first()
+    one, two = ("x", None, 1.0), (None, "x", 1.0)
+    assert digest(one, two, two) == digest(two, one, two)
+    assert len({digest(*rows) for rows in ([one], [two], [one, two], [one, one], [two, two], [("x", "", 1.0)], [("x", None, None)])}) == 7
+
+
 def test_new_file_under_the_same_path_starts_a_new_run(spark, folder, scratch_dir):
     contracts, payments = f"{folder}/contracts.parquet", f"{scratch_dir}/payments"
     table = ("Collection_Rate_Trend",)
