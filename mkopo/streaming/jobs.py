@@ -44,7 +44,7 @@ def _receipts(spark: SparkSession, data_dir: str, job: str, *tables: str):
     folder = job_folder(spark, job, data_dir)
     book, contracts = _prepared_contracts(spark, data_dir, folder)
     log = keep_monthly_receipts(
-        spark, _source(data_dir, *tables), f"{folder}/receipts", f"{folder}/checkpoint"
+        spark, _source(data_dir, *tables), f"{folder}/batch_receipts", f"{folder}/batch_receipts_checkpoint"
     )
     return book, contracts, log.current()
 
@@ -92,7 +92,7 @@ def streaming_lifetime_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "streaming_lifetime_paid", data_dir)
     _, contracts = _prepared_contracts(spark, data_dir, folder)
     log = keep_lifetime_totals(
-        spark, _source(data_dir, "payments"), f"{folder}/totals", f"{folder}/checkpoint"
+        spark, _source(data_dir, "payments"), f"{folder}/batch_totals", f"{folder}/batch_totals_checkpoint"
     )
     totals = log.current().withColumnRenamed("lifetime_paid", "total_paid")
     out = with_lifetime_paid(

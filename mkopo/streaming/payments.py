@@ -5,20 +5,19 @@ with the payments schema. Progress is checkpointed, and every sink is idempotent
 per micro-batch: a batch writes a fresh attempt folder under its own batch
 folder, skips the write when an earlier attempt was committed, and readers take
 one committed attempt per batch, so a batch repeated after a stop counts once
-and nothing is deleted. Running sums per key are kept in Spark's state store
-(update mode), and each batch records the new absolute values of the keys it
-changed; the current table is the latest value per key. No watermark is set: a
-late row for an old month updates that month.
+and nothing is deleted. Sums per key need no state store: each batch records the
+sums of its own rows, and the current table adds up the batches. A late row for
+an old month updates that month.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mkopo.operators.cleaning import prepare_payments
@@ -28,7 +27,7 @@ from mkopo.sources.store import TableStore
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
-#: Micro-batches of changes that are read one by one before their latest values become one table.
+#: Micro-batches of changes that are read one by one before their current values become one table.
 COMPACT_AFTER = 50
 
 
@@ -88,29 +87,34 @@ def run_until_caught_up(query_writer, checkpoint: str) -> None:
 
 
 class KeyedChanges:
-    """Latest values per key, from change files written one folder per micro-batch.
+    """Current values per key, from change files written one folder per micro-batch.
 
-    Once enough batches have come in, the latest values are written as one table, and
-    only later batches are read beside it. So reading costs the keys and the recent
-    changes, not every change ever made.
+    A key has the values of its latest batch; with totals, which says how each value is
+    combined, those of all its batches together. Once enough batches have come in, the
+    current values are written as one table, and only later batches are read beside it. So
+    reading costs the keys and the recent changes, not every change ever made.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], totals: Mapping[str, Column] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.totals = totals
         self.compacted = TableStore(spark, f"{self.path}_compacted")
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         write_batch_once(changes, self.path, batch_id)
 
     def current(self) -> DataFrame:
-        """One row per key with the values of its latest batch."""
+        """One row per key with its current values."""
         held = self.compacted.latest("latest_values")
         upto = int(held["tag"]) if held else -1
         log = read_batches(self.spark, self.path, after=upto)
         if held:
             log = self.compacted.read("latest_values").withColumn(BATCH, F.lit(upto)).unionByName(log)
+        if self.totals:
+            # cast back, as the type of a sum is wider than that of its parts
+            return log.groupBy(*self.keys).agg(*[c.cast(log.schema[name].dataType).alias(name) for name, c in self.totals.items()])
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
@@ -118,7 +122,7 @@ class KeyedChanges:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def compact(self, batches: int = COMPACT_AFTER) -> None:
-        """Write the latest values as one table if at least so many batches came in since the last time."""
+        """Write the current values as one table if at least so many batches came in since the last time."""
         newest = max(committed_batches(self.spark, self.path), default=-1)
         if newest - int(self.compacted.tag("latest_values") or -1) >= batches:
             self.compacted.write("latest_values", self.current(), tag=str(newest))
@@ -161,6 +165,14 @@ def ingest_cleaned_payments(
     return read_batches(spark, table_path).drop(BATCH)
 
 
+def _keep_sums(log: KeyedChanges, sums, stream: DataFrame, checkpoint: str) -> KeyedChanges:
+    """Record sums(batch) for every micro-batch of the stream."""
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: log.write_batch(sums(batch), batch_id))
+    run_until_caught_up(writer, checkpoint)
+    log.compact()
+    return log
+
+
 def keep_monthly_receipts(
     spark: SparkSession,
     source: str,
@@ -173,20 +185,21 @@ def keep_monthly_receipts(
     Every contract id takes part, known or not, so the latest pay_month over all
     rows can serve as the PAR cut-off.
     """
-    payments = prepare_payments(payment_stream(spark, source, max_files_per_trigger))
-    sums = (
-        payments.filter(F.col("month").isNotNull())
-        .groupBy("contract_id", "month")
-        .agg(
-            F.sum(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("received_raw"),
-            F.max("pay_month").alias("last_pay_month"),
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return (
+            prepare_payments(batch)
+            .filter(F.col("month").isNotNull())
+            .groupBy("contract_id", "month")
+            .agg(
+                F.sum(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("received_raw"),
+                F.max("pay_month").alias("last_pay_month"),
+            )
         )
-    )
-    log = KeyedChanges(spark, changes_path, ["contract_id", "month"])
-    writer = sums.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    run_until_caught_up(writer, checkpoint)
-    log.compact()
-    return log
+
+    totals = {"received_raw": F.sum("received_raw"), "last_pay_month": F.max("last_pay_month")}
+    log = KeyedChanges(spark, changes_path, ["contract_id", "month"], totals)
+    return _keep_sums(log, sums, payment_stream(spark, source, max_files_per_trigger), checkpoint)
 
 
 def keep_lifetime_totals(
@@ -197,12 +210,11 @@ def keep_lifetime_totals(
     max_files_per_trigger: int | None = None,
 ) -> KeyedChanges:
     """Running total of every receipt per contract id, whatever its month."""
-    payments = payment_stream(spark, source, max_files_per_trigger)
-    sums = payments.groupBy("contract_id").agg(
-        F.sum(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("lifetime_paid")
-    )
-    log = KeyedChanges(spark, changes_path, ["contract_id"])
-    writer = sums.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    run_until_caught_up(writer, checkpoint)
-    log.compact()
-    return log
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("contract_id").agg(
+            F.sum(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("lifetime_paid")
+        )
+
+    log = KeyedChanges(spark, changes_path, ["contract_id"], {"lifetime_paid": F.sum("lifetime_paid")})
+    return _keep_sums(log, sums, payment_stream(spark, source, max_files_per_trigger), checkpoint)

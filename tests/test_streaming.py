@@ -113,6 +113,18 @@ def test_compacted_changes_are_not_read_again(spark, scratch_dir):
     assert log.compacted.tag("latest_values") == "3" and log.current().count() == 5
 
 
+def test_sums_of_batches_add_up_without_a_state_store(spark, landed, scratch_dir):
+    log = KeyedChanges(spark, f"{scratch_dir}/log", ["k"], {"v": F.sum("v")})
+    for batch in range(3):
+        log.write_batch(spark.createDataFrame([(1, 5), (10 + batch, batch)], "k int, v int"), batch)
+    log.compact(batches=3)
+    log.write_batch(spark.createDataFrame([(1, 5), (12, 1)], "k int, v int"), 3)
+    assert sorted(log.current().collect()) == [(1, 20), (10, 0), (11, 1), (12, 3)]
+    folder, root = landed
+    keep_lifetime_totals(spark, land(root, "stateless_src", [0]), f"{scratch_dir}/totals", f"{scratch_dir}/ckpt")
+    assert os.path.exists(f"{scratch_dir}/ckpt/commits") and not os.path.exists(f"{scratch_dir}/ckpt/state")
+
+
 def test_replayed_batch_after_crash_counts_once(spark, scratch_dir):
     from mkopo.streaming.payments import read_batches
 
