@@ -158,6 +158,16 @@ def test_roundtrip_reads_one_ledger_and_handles_an_empty_table(spark, folder, sc
     assert [tuple(r) for r in rows] == [("Product_Collection_Rate", fmt, 0, 0, True) for fmt in ("parquet", "csv")]
 
 
+def test_balance_tables_share_balances_and_arrears(spark, folder, scratch_dir):
+    tables = {"Loan_Tape": "loan_tape", "Static_Pool_Losses": "static_pool_losses", "Expected_Credit_Loss": "expected_credit_loss"}
+    run_reports(spark, f"{folder}/contracts.parquet", f"{folder}/payments.parquet", scratch_dir, tuple(tables))
+    store, book = TableStore(spark, scratch_dir), jobs.portfolio(spark, folder)
+    assert store.latest("_work_balances")["rows"] == store.latest("Loan_Tape")["rows"] > store.latest("_work_arrears")["rows"] > 0
+    for table, report in tables.items():
+        written, direct = store.read(table), getattr(book, report)()
+        assert written.exceptAll(direct).isEmpty() and direct.exceptAll(written).isEmpty()
+
+
 def test_digest_tells_rows_apart_but_not_their_order(spark):
     from mkopo.plans.reports import _digest
 
