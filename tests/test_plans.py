@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from mkopo.operators.delinquency import with_streaks
+from mkopo.operators.ledger import build_ledger
 from mkopo.plans import jobs
 
 REPORTS = [
@@ -70,3 +72,16 @@ def test_deduplication_reads_only_used_columns(spark, data_root):
 
     plan = jobs.collection_rate(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "company" in plan and "occupation" not in plan and "gender" not in plan
+
+
+def test_contracts_are_shuffled_before_they_become_schedule_rows(spark, folder, tmp_path):
+    book = jobs.portfolio(spark, folder)
+    book.contracts.write.parquet(f"{tmp_path}/contracts")
+    rows = build_ledger(spark.read.parquet(f"{tmp_path}/contracts"), book.payments, book.settings)
+    above, below = plan_text(rows).split("Generate", 1)
+    assert "Exchange" not in above and "Exchange" in below
+
+
+def test_streaks_take_one_window(spark):
+    rows = spark.createDataFrame([], "contract_id long, month date, total_paid decimal(18,2), expected_payment decimal(18,2)")
+    assert plan_text(with_streaks(rows)).count("Window [") == 1
