@@ -74,6 +74,11 @@ def test_deduplication_reads_only_used_columns(spark, data_root):
     assert "company" in plan and "occupation" not in plan and "gender" not in plan
 
 
+def test_payments_are_not_sorted_to_find_their_company(spark, folder):
+    text = plan_text(jobs.payments_cleaned(spark, folder))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_contracts_are_shuffled_before_they_become_schedule_rows(spark, folder, tmp_path):
     book = jobs.portfolio(spark, folder)
     book.contracts.write.parquet(f"{tmp_path}/contracts")
