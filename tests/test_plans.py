@@ -79,6 +79,13 @@ def test_payments_are_not_sorted_to_find_their_company(spark, folder):
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_earlier_receipts_stream_past_the_late_ones(spark, folder):
+    book = jobs.portfolio(spark, folder)
+    text = plan_text(book.resent_receipts(jobs.read_payments(spark, f"{folder}/late_payments.parquet")))
+    join = next(line for line in text.splitlines() if "total_paid" in line and "Join" in line)
+    assert "ShuffledHashJoin" in join and "BuildRight" in join
+
+
 def test_contracts_are_shuffled_before_they_become_schedule_rows(spark, folder, tmp_path):
     book = jobs.portfolio(spark, folder)
     book.contracts.write.parquet(f"{tmp_path}/contracts")
