@@ -53,6 +53,20 @@ class ActualsStore:
             "contract_id", "company", "month", F.col("received_raw").cast("decimal(38,6)").alias("total_paid_raw")
         )
 
+    def _merged(self, held: DataFrame | None, delivery: DataFrame, months: int) -> DataFrame:
+        """The rows of a delivery added to those held of its months, dealt out by month.
+
+        A month's rows go to a few tasks, each with all rows of its keys, so one shuffle serves
+        both the sums and the files. A delivery alone has one row per key already.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        part = F.pmod(F.xxhash64("contract_id"), F.lit(max(1, 2 * tasks // max(1, months))))
+        rows = (delivery if held is None else held.unionByName(delivery)).withColumn("_part", part).repartition("month", "_part")
+        if held is not None:
+            total = F.sum("total_paid_raw").cast("decimal(38,6)")
+            rows = rows.groupBy("contract_id", "month", "_part").agg(F.max("company").alias("company"), total.alias("total_paid_raw"))
+        return rows.drop("_part")
+
     def merge(self, payments_raw: DataFrame, delivery_id: str) -> bool:
         """Merge one delivery of payment rows; False when it was merged before."""
         done = self.applied()
@@ -62,15 +76,10 @@ class ActualsStore:
         delivery = self.store.read(DELIVERY)
         touched = [str(r["month"]) for r in delivery.select("month").distinct().collect()]
         months = self.months()
-        merged = (
-            self._rows([months[m] for m in touched if m in months])
-            .unionByName(delivery)
-            .groupBy("contract_id", "month")
-            .agg(F.max("company").alias("company"), F.sum("total_paid_raw").cast("decimal(38,6)").alias("total_paid_raw"))
-        )
+        held = [months[m] for m in touched if m in months]
+        merged = self._merged(self._rows(held) if held else None, delivery, len(touched))
         folder = f"{self.store.root}/monthly_actuals/{uuid.uuid4().hex}"
-        # rebalancing gives a month few files, and a large month several tasks
-        merged.withColumn("in_month", F.col("month")).hint("rebalance", "in_month").write.partitionBy("in_month").parquet(folder)
+        merged.withColumn("in_month", F.col("month")).write.partitionBy("in_month").parquet(folder)
         months |= {m: f"{folder}/in_month={m}" for m in touched}
         index = self.spark.createDataFrame(sorted(months.items()), "month string, folder string")
         self.store.write(MONTHS, index, tag=json.dumps(done + [delivery_id]))

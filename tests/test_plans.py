@@ -8,6 +8,7 @@ import pytest
 from mkopo.operators.delinquency import with_streaks
 from mkopo.operators.ledger import build_ledger
 from mkopo.plans import jobs
+from mkopo.plans.actuals_store import ActualsStore
 
 REPORTS = [
     "collection_rate",
@@ -97,3 +98,10 @@ def test_contracts_are_shuffled_before_they_become_schedule_rows(spark, folder,
 def test_streaks_take_one_window(spark):
     rows = spark.createDataFrame([], "contract_id long, month date, total_paid decimal(18,2), expected_payment decimal(18,2)")
     assert plan_text(with_streaks(rows)).count("Window [") == 1
+
+
+def test_stored_actuals_are_merged_in_one_shuffle(spark, folder, tmp_path):
+    store = ActualsStore(spark, str(tmp_path), jobs.portfolio(spark, folder).contracts)
+    rows = spark.range(10).selectExpr("id AS contract_id", "'A' AS company", "DATE'2024-01-01' AS month", "CAST(1 AS DECIMAL(38,6)) AS total_paid_raw")
+    assert plan_text(store._merged(rows, rows, 1)).count("Exchange") == 1
+    assert store._merged(rows, rows, 1).agg({"total_paid_raw": "sum"}).first()[0] == 20
