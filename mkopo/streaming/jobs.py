@@ -8,13 +8,15 @@ only new files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mkopo.operators.cleaning import with_lifetime_paid
 from mkopo.operators.collections import collection_rate
 from mkopo.operators.delinquency import par_trend, with_streaks
-from mkopo.operators.ledger import build_ledger
+from mkopo.operators.ledger import LEDGER_CARRY, build_ledger
 from mkopo.plans.folders import fingerprint, job_folder
 from mkopo.plans.jobs import portfolio, table_path
 from mkopo.sources.store import TableStore
@@ -30,29 +32,38 @@ def _source(data_dir: str, *tables: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"
 
 
-def _prepared_contracts(spark: SparkSession, data_dir: str, folder: str):
-    """Prepared contracts, written once for each state of the export so micro-batches do not redo deduplication."""
+OWNER_COLUMNS = ("contract_id", "company")
+SCHEDULE_COLUMNS = (
+    *OWNER_COLUMNS, "contract_type", "daily_payment_amount_usd", "start_month", "end_month", *LEDGER_CARRY
+)
+
+
+def _prepared_contracts(spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str]):
+    """Prepared contracts, written once for each state of the export so micro-batches do not redo deduplication.
+
+    Only the columns that the job reads are deduplicated and written.
+    """
     book = portfolio(spark, data_dir)
     store = TableStore(spark, f"{folder}/static")
     tag = fingerprint(spark, table_path(data_dir, "contracts"))
     if store.tag("contracts") != tag:
-        store.write("contracts", book.contracts, tag=tag)
+        store.write("contracts", book.contracts.select(*columns), tag=tag)
     return book, store.read("contracts")
 
 
-def _receipts(spark: SparkSession, data_dir: str, job: str, *tables: str):
+def _receipts(spark: SparkSession, data_dir: str, job: str, *tables: str, columns: Sequence[str] = OWNER_COLUMNS):
     folder = job_folder(spark, job, data_dir)
-    book, contracts = _prepared_contracts(spark, data_dir, folder)
+    book, contracts = _prepared_contracts(spark, data_dir, folder, columns)
     log = keep_monthly_receipts(
         spark, _source(data_dir, *tables), f"{folder}/batch_receipts", f"{folder}/batch_receipts_checkpoint"
     )
-    return book, contracts, log.current()
+    return book, contracts, log.current().filter(F.col("month").isNotNull())
 
 
 def streaming_payments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned payments appended batch by batch as payment lines stream in."""
     folder = job_folder(spark, "streaming_payments_ingest", data_dir)
-    book, contracts = _prepared_contracts(spark, data_dir, folder)
+    _, contracts = _prepared_contracts(spark, data_dir, folder, OWNER_COLUMNS)
     return ingest_cleaned_payments(
         spark,
         _source(data_dir, "payments"),
@@ -90,7 +101,7 @@ def streaming_late_payment_merge(spark: SparkSession, data_dir: str) -> DataFram
 def streaming_lifetime_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime and cumulative paid per contract as payment lines stream in."""
     folder = job_folder(spark, "streaming_lifetime_paid", data_dir)
-    _, contracts = _prepared_contracts(spark, data_dir, folder)
+    _, contracts = _prepared_contracts(spark, data_dir, folder, ("contract_id", "down_payment_usd"))
     log = keep_lifetime_totals(
         spark, _source(data_dir, "payments"), f"{folder}/batch_totals", f"{folder}/batch_totals_checkpoint"
     )
@@ -107,7 +118,7 @@ def streaming_lifetime_paid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed_ledger(spark, data_dir, job):
-    book, contracts, receipts = _receipts(spark, data_dir, job, "payments")
+    book, contracts, receipts = _receipts(spark, data_dir, job, "payments", columns=SCHEDULE_COLUMNS)
     led = build_ledger(
         contracts, None, book.settings, receipts=receipts.select("contract_id", "month", "received_raw")
     )

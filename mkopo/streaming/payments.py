@@ -89,7 +89,7 @@ def run_until_caught_up(query_writer, checkpoint: str) -> None:
 class KeyedChanges:
     """Current values per key, from change files written one folder per micro-batch.
 
-    A key has the values of its latest batch; with totals, which says how each value is
+    A batch has one row per key. A key has the values of its latest batch; with totals, which says how each value is
     combined, those of all its batches together. Once enough batches have come in, the
     current values are written as one table, and only later batches are read beside it. So
     reading costs the keys and the recent changes, not every change ever made.
@@ -112,6 +112,9 @@ class KeyedChanges:
         log = read_batches(self.spark, self.path, after=upto)
         if held:
             log = self.compacted.read("latest_values").withColumn(BATCH, F.lit(upto)).unionByName(log)
+        if self.totals and len([b for b in committed_batches(self.spark, self.path) if b > upto]) + bool(held) == 1:
+            # each key stands once in a batch, and once in the table of current values
+            return log.select(*self.keys, *self.totals)
         if self.totals:
             # cast back, as the type of a sum is wider than that of its parts
             return log.groupBy(*self.keys).agg(*[c.cast(log.schema[name].dataType).alias(name) for name, c in self.totals.items()])
@@ -183,13 +186,12 @@ def keep_monthly_receipts(
     """Running receipts per contract id and month, and the latest pay_month per key.
 
     Every contract id takes part, known or not, so the latest pay_month over all
-    rows can serve as the PAR cut-off.
+    rows can serve as the PAR cut-off. Undated receipts have a null month.
     """
 
     def sums(batch: DataFrame) -> DataFrame:
         return (
             prepare_payments(batch)
-            .filter(F.col("month").isNotNull())
             .groupBy("contract_id", "month")
             .agg(
                 F.sum(F.coalesce(F.col("total_paid"), F.lit(0).cast(MONEY))).alias("received_raw"),

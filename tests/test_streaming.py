@@ -125,6 +125,22 @@ def test_sums_of_batches_add_up_without_a_state_store(spark, landed, scratch_dir
     assert os.path.exists(f"{scratch_dir}/ckpt/commits") and not os.path.exists(f"{scratch_dir}/ckpt/state")
 
 
+def test_a_single_batch_is_not_summed_again(spark, scratch_dir):
+    log = KeyedChanges(spark, f"{scratch_dir}/log", ["k"], {"v": F.sum("v")})
+    log.write_batch(spark.createDataFrame([(1, 5), (2, 6)], "k int, v int"), 0)
+    assert "Exchange" not in log.current()._jdf.queryExecution().executedPlan().toString()
+    assert sorted(log.current().collect()) == [(1, 5), (2, 6)]
+    log.write_batch(spark.createDataFrame([(1, 5)], "k int, v int"), 1)
+    assert sorted(log.current().collect()) == [(1, 10), (2, 6)]
+
+
+def test_streams_prepare_only_the_contract_columns_they_read(spark, data_root, scratch_dir):
+    from mkopo.streaming.jobs import OWNER_COLUMNS, _prepared_contracts
+
+    _, contracts = _prepared_contracts(spark, os.path.join(data_root, "sf0.001"), scratch_dir, OWNER_COLUMNS)
+    assert contracts.columns == ["contract_id", "company"]
+
+
 def test_replayed_batch_after_crash_counts_once(spark, scratch_dir):
     from mkopo.streaming.payments import read_batches
 
