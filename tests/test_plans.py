@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from mkopo.operators.delinquency import with_streaks
+from mkopo.operators.delinquency import contract_arrears_status, with_missed_amount, with_streaks
 from mkopo.operators.ledger import build_ledger
 from mkopo.plans import jobs
 from mkopo.plans.actuals_store import ActualsStore
@@ -100,6 +100,20 @@ def test_streaks_take_one_window(spark):
     assert plan_text(with_streaks(rows)).count("Window [") == 1
 
 
+def test_arrears_status_takes_no_running_sums(spark, folder):
+    book = jobs.portfolio(spark, folder)
+    status = book.contract_arrears_status()
+    windows = [line for line in plan_text(status).splitlines() if "Window [" in line]
+    assert len(windows) == 3 and not [line for line in windows if "sum(" in line]
+    running = contract_arrears_status(with_missed_amount(book.past_streaks), book.par_cutoff())
+    assert status.columns == running.columns and sorted(status.collect()) == sorted(running.collect())
+
+
+def test_dates_of_payments_are_parsed_once(spark, folder):
+    text = plan_text(jobs.ledger(spark, folder))
+    assert not [line for line in text.splitlines() if "- Filter " in line and "pay_month" in line]
+
+
 def test_stored_actuals_are_merged_in_one_shuffle(spark, folder, tmp_path):
     store = ActualsStore(spark, str(tmp_path), jobs.portfolio(spark, folder).contracts)
     rows = spark.range(10).selectExpr("id AS contract_id", "'A' AS company", "DATE'2024-01-01' AS month", "CAST(1 AS DECIMAL(38,6)) AS total_paid_raw")
