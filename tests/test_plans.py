@@ -5,10 +5,12 @@ import os
 
 import pytest
 
+from mkopo.operators.cleaning import contracts_cleaned
 from mkopo.operators.delinquency import contract_arrears_status, with_missed_amount, with_streaks
 from mkopo.operators.ledger import build_ledger
 from mkopo.plans import jobs
 from mkopo.plans.actuals_store import ActualsStore
+from mkopo.plans.reports import read_report, run_reports
 
 REPORTS = [
     "collection_rate",
@@ -114,6 +116,20 @@ def test_dates_of_payments_are_parsed_once(spark, folder):
     assert not [line for line in text.splitlines() if "- Filter " in line and "pay_month" in line]
 
 
+def test_cleaned_contracts_of_a_run_need_no_join(spark, folder, tmp_path):
+    contracts, payments = (f"{folder}/{t}.parquet" for t in ("contracts", "payments"))
+    run_reports(spark, contracts, payments, str(tmp_path), ["Contracts_Cleaned"])
+    work = read_report(spark, str(tmp_path), "_work_contracts")
+    book = jobs.portfolio(spark, folder)
+    cleaned = contracts_cleaned(work, book.payments)
+    assert "Join" not in plan_text(cleaned)
+    assert cleaned.columns == book.contracts_cleaned().columns and not cleaned.exceptAll(book.contracts_cleaned()).count()
+
+
+def test_cleaned_payments_are_sorted_without_a_number_for_each_row(spark, folder):
+    assert "monotonically_increasing_id" not in plan_text(jobs.payments_cleaned(spark, folder))
+
+
 def test_stored_actuals_are_merged_in_one_shuffle(spark, folder, tmp_path):
     store = ActualsStore(spark, str(tmp_path), jobs.portfolio(spark, folder).contracts)
     rows = spark.range(10).selectExpr("id AS contract_id", "'A' AS company", "DATE'2024-01-01' AS month", "CAST(1 AS DECIMAL(38,6)) AS total_paid_raw")
