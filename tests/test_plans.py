@@ -106,7 +106,7 @@ def test_arrears_status_takes_no_running_sums(spark, folder):
     book = jobs.portfolio(spark, folder)
     status = book.contract_arrears_status()
     windows = [line for line in plan_text(status).splitlines() if "Window [" in line]
-    assert len(windows) == 3 and not [line for line in windows if "sum(" in line]
+    assert len(windows) == 2 and not [line for line in windows if "sum(" in line]
     running = contract_arrears_status(with_missed_amount(book.past_streaks), book.par_cutoff())
     assert status.columns == running.columns and sorted(status.collect()) == sorted(running.collect())
 
@@ -135,3 +135,14 @@ def test_stored_actuals_are_merged_in_one_shuffle(spark, folder, tmp_path):
     rows = spark.range(10).selectExpr("id AS contract_id", "'A' AS company", "DATE'2024-01-01' AS month", "CAST(1 AS DECIMAL(38,6)) AS total_paid_raw")
     assert plan_text(store._merged(rows, rows, 1)).count("Exchange") == 1
     assert store._merged(rows, rows, 1).agg({"total_paid_raw": "sum"}).first()[0] == 20
+
+
+def test_ledger_finds_receipts_without_sorting_them(spark, folder):
+    text = plan_text(jobs.ledger(spark, folder))
+    assert "ShuffledHashJoin" in text and "Union" not in text and "lag(" not in text
+
+
+def test_ledger_and_balances_share_the_shuffle_of_receipts(spark, folder):
+    tape = jobs.loan_tape(spark, folder)
+    tape.collect()
+    assert [line for line in plan_text(tape).splitlines() if "ReusedExchange" in line and "paid_something" in line]
