@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mkopo.operators.cleaning import with_lifetime_paid
 from mkopo.operators.collections import collection_rate
 from mkopo.operators.delinquency import par_trend, with_streaks
-from mkopo.operators.ledger import LEDGER_CARRY, build_ledger
+from mkopo.operators.ledger import build_ledger
 from mkopo.plans.folders import fingerprint, job_folder
 from mkopo.plans.jobs import portfolio, table_path
 from mkopo.sources.store import TableStore
@@ -33,9 +33,7 @@ def _source(data_dir: str, *tables: str) -> str:
 
 
 OWNER_COLUMNS = ("contract_id", "company")
-SCHEDULE_COLUMNS = (
-    *OWNER_COLUMNS, "contract_type", "daily_payment_amount_usd", "start_month", "end_month", *LEDGER_CARRY
-)
+SCHEDULE_COLUMNS = (*OWNER_COLUMNS, "contract_type", "daily_payment_amount_usd", "start_month", "end_month")
 
 
 def _prepared_contracts(spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str]):
@@ -135,4 +133,5 @@ def streaming_par_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio at risk restated over the streamed receipts, cut at the latest month seen."""
     _, led, receipts = _streamed_ledger(spark, data_dir, "streaming_par_trend")
     cutoff = receipts.select(F.max("last_pay_month")).scalar()
-    return par_trend(with_streaks(led), cutoff)
+    # later months change no earlier streak, so they go before the window
+    return par_trend(with_streaks(led.filter(F.col("month") <= cutoff)), cutoff)

@@ -9,6 +9,9 @@ from mkopo.operators.collections import collection_rate
 from mkopo.operators.delinquency import par_trend, with_streaks
 from mkopo.operators.ledger import build_ledger
 from mkopo.plans import jobs
+from mkopo.plans.folders import job_folder
+from mkopo.sources.store import TableStore
+from mkopo.streaming.jobs import streaming_par_trend
 from mkopo.streaming.payments import (
     KeyedChanges,
     ingest_cleaned_payments,
@@ -169,3 +172,11 @@ def test_half_published_attempt_is_not_read(spark, scratch_dir):
     spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch_dir}/batch_id=0/attempt=t1")
     spark.range(2).write.parquet(f"{scratch_dir}/batch_id=0/attempt=t2")
     assert read_batches(spark, scratch_dir).count() == 2
+
+
+def test_streamed_par_keeps_only_the_contract_columns_it_reads(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    streamed = streaming_par_trend(spark, folder)
+    assert same(streamed, jobs.par_trend(spark, folder))
+    held = TableStore(spark, f"{job_folder(spark, 'streaming_par_trend', folder)}/static").read("contracts")
+    assert held.columns == ["contract_id", "company", "contract_type", "daily_payment_amount_usd", "start_month", "end_month"]
