@@ -10,7 +10,8 @@ from mkopo.operators.delinquency import contract_arrears_status, with_missed_amo
 from mkopo.operators.ledger import build_ledger
 from mkopo.plans import jobs
 from mkopo.plans.actuals_store import ActualsStore
-from mkopo.plans.reports import read_report, run_reports
+from mkopo.plans.reports import COHORT_TABLES, read_report, run_reports
+from mkopo.sources.store import TableStore
 
 REPORTS = [
     "collection_rate",
@@ -146,3 +147,16 @@ def test_ledger_and_balances_share_the_shuffle_of_receipts(spark, folder):
     tape = jobs.loan_tape(spark, folder)
     tape.collect()
     assert [line for line in plan_text(tape).splitlines() if "ReusedExchange" in line and "paid_something" in line]
+
+
+@pytest.mark.parametrize(
+    "tables, written, streaked",
+    [
+        (COHORT_TABLES, {"_work_ledger"}, False),
+    ],
+)
+def test_runs_write_only_the_work_tables_that_reports_read(spark, folder, tmp_path, tables, written, streaked):
+    contracts, payments = (f"{folder}/{t}.parquet" for t in ("contracts", "payments"))
+    run_reports(spark, contracts, payments, str(tmp_path), tables)
+    assert {p for p in os.listdir(tmp_path) if p.startswith("_work")} == written
+    assert ("consec_missed" in TableStore(spark, str(tmp_path)).read("_work_ledger").columns) == streaked
