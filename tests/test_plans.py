@@ -10,7 +10,7 @@ from mkopo.operators.delinquency import contract_arrears_status, with_missed_amo
 from mkopo.operators.ledger import build_ledger
 from mkopo.plans import jobs
 from mkopo.plans.actuals_store import ActualsStore
-from mkopo.plans.reports import COHORT_TABLES, COLLECTIONS_TABLES, read_report, run_reports
+from mkopo.plans.reports import CASHFLOW_TABLES, COHORT_TABLES, COLLECTIONS_TABLES, read_report, run_reports
 from mkopo.sources.store import TableStore
 
 REPORTS = [
@@ -154,6 +154,7 @@ def test_ledger_and_balances_share_the_shuffle_of_receipts(spark, folder):
     [
         (COHORT_TABLES, {"_work_ledger"}, False),
         (COLLECTIONS_TABLES, {"_work_ledger", "_work_payments"}, True),
+        (CASHFLOW_TABLES, {"_work_ledger", "_work_contracts"}, False),
     ],
 )
 def test_runs_write_only_the_work_tables_that_reports_read(spark, folder, tmp_path, tables, written, streaked):
