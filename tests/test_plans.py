@@ -143,8 +143,9 @@ def test_ledger_finds_receipts_without_sorting_them(spark, folder):
     assert "ShuffledHashJoin" in text and "Union" not in text and "lag(" not in text
 
 
-def test_ledger_and_balances_share_the_shuffle_of_receipts(spark, folder):
-    tape = jobs.loan_tape(spark, folder)
+@pytest.mark.parametrize("name", ["loan_tape", "static_pool_losses"])
+def test_ledger_and_balances_share_the_shuffle_of_receipts(spark, folder, name):
+    tape = getattr(jobs, name)(spark, folder)
     tape.collect()
     assert [line for line in plan_text(tape).splitlines() if "ReusedExchange" in line and "paid_something" in line]
 
